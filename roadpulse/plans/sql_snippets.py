@@ -10,11 +10,11 @@ EVENT_TS = (
 
 # Congested: speed < 30 and occupancy > 50, both strict; null or NaN fails.
 CONGESTED = (
-    "coalesce(averageSpeed < 30 AND occupancyRate > 50 AND NOT isnan(averageSpeed) "
-    "AND NOT isnan(occupancyRate), false)"
+    "coalesce(averageSpeed < 30 AND occupancyRate > 50 AND isfinite(averageSpeed) "
+    "AND isfinite(occupancyRate), false)"
 )
 
 
 def real(col: str) -> str:
     """The column with NaN turned into null."""
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN isfinite({col}) THEN {col} END"
