@@ -155,3 +155,14 @@ def latest_with_seq(readings: DataFrame, labels: list[str] = LABELS) -> DataFram
         .agg(_last_row().alias("last"))
         .select(*labels, *[F.col(f"last.{m}").alias(m) for m in MEASURES], "last.ts", "last.seq")
     )
+
+
+def upsert_latest(spark, table: str, new_readings: DataFrame, labels: list[str] = LABELS) -> None:
+    """Merge new readings into the latest-value table stored at ``table``, in place.
+
+    The merged table is checkpointed (to the shared checkpoint folder) before
+    the overwrite, so the write never reads the files it replaces.
+    """
+    stored = spark.read.parquet(table)
+    merged = merge_latest(stored, new_readings, labels).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(table)

@@ -6,6 +6,7 @@ hot road or zone only ever ships one partial row per task across the shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +126,82 @@ def audit_readings(readings: DataFrame) -> DataFrame:
     }
     counts = readings.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()])
     return counts.unpivot([], list(rules), "rule", "violations")
+
+
+def validate_zone_stats(readings: DataFrame, saved: DataFrame) -> DataFrame:
+    """Saved zone totals against totals recomputed from readings, per zone on either side.
+
+    Zones are matched null-safely; ``ok`` needs both sides and equal totals.
+    """
+    raw = readings.groupBy("zone").agg(F.sum("vehicleCount").cast("bigint").alias("raw_vehicles"))
+    kept = saved.select(F.col("zone").alias("saved_zone"), F.col("total_vehicles").alias("saved_vehicles"))
+    joined = raw.join(kept, raw["zone"].eqNullSafe(kept["saved_zone"]), "full_outer")
+    both = joined["zone"].isNotNull() | joined["raw_vehicles"].isNotNull()
+    return joined.select(
+        F.when(both, F.col("zone")).otherwise(F.col("saved_zone")).alias("zone"),
+        "raw_vehicles",
+        "saved_vehicles",
+        F.coalesce(F.col("raw_vehicles") == F.col("saved_vehicles"), F.lit(False)).alias("ok"),
+    )
+
+
+def require_valid(report: DataFrame) -> None:
+    """Raise when any zone of a validation report is not ok."""
+    bad = report.filter(~F.col("ok")).limit(20).collect()
+    if bad:
+        raise RuntimeError(f"saved zone table does not match the raw zone: {[r['zone'] for r in bad]}")
+
+
+def zone_partials(readings: DataFrame) -> DataFrame:
+    """Mergeable per-zone partial sums: vehicles and occupancy sums and counts."""
+    occ = real("occupancyRate")
+    return readings.groupBy("zone").agg(
+        F.sum("vehicleCount").cast("bigint").alias("vehicles"),
+        F.count("vehicleCount").alias("vehicles_n"),
+        F.sum(occ).alias("occupancy_sum"),
+        F.count(occ).alias("occupancy_n"),
+    )
+
+
+def merge_zone_partials(a: DataFrame, b: DataFrame) -> DataFrame:
+    return a.unionByName(b).groupBy("zone").agg(
+        F.sum("vehicles").alias("vehicles"),
+        F.sum("vehicles_n").alias("vehicles_n"),
+        F.sum("occupancy_sum").alias("occupancy_sum"),
+        F.sum("occupancy_n").alias("occupancy_n"),
+    )
+
+
+def update_zone_totals(spark, store: str, files: DataFrame) -> None:
+    """Fold raw files not seen before into the stored zone totals at ``store``.
+
+    The store holds per-zone partial sums (``store/totals``) and the paths
+    already folded in (``store/paths``). Files whose path is recorded are
+    skipped, so a rerun is a no-op. The merged totals are checkpointed before
+    the store is overwritten, cutting the read of the old totals from the plan.
+    """
+    from roadpulse.sources import raw_zone
+
+    totals_path, paths_path = f"{store}/totals", f"{store}/paths"
+    try:
+        done = spark.read.parquet(paths_path)
+        totals = spark.read.parquet(totals_path)
+    except AnalysisException:
+        done = spark.createDataFrame([], "path string")
+        totals = None
+    new_files = raw_zone.json_files(files).join(done, "path", "left_anti")
+    new_partials = zone_partials(raw_zone.raw_readings(new_files))
+    merged = new_partials if totals is None else merge_zone_partials(totals, new_partials)
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(totals_path)
+    new_files.select("path").distinct().write.mode("append").parquet(paths_path)
+
+
+def read_zone_totals(spark, store: str) -> DataFrame:
+    """Zone totals from a store kept by ``update_zone_totals``."""
+    totals = spark.read.parquet(f"{store}/totals")
+    return totals.select(
+        "zone",
+        F.when(F.col("vehicles_n") > 0, F.col("vehicles")).cast("bigint").alias("total_vehicles"),
+        F.try_divide(F.col("occupancy_sum"), F.col("occupancy_n")).alias("avg_occupancy"),
+    )
