@@ -56,9 +56,19 @@ def fold_label(text: str | None) -> str | None:
     return unicodedata.normalize("NFKC", text).strip().casefold()
 
 
-@F.pandas_udf(T.StringType())
-def _fold(values: pd.Series) -> pd.Series:
-    return values.map(fold_label)
+def _fold_udf():
+    """Vectorised ``fold_label`` as a pandas UDF.
+
+    Built inside a function so the worker code is shipped by value and executors
+    need nothing of this package installed.
+    """
+
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda t: None if t is None else ud.normalize("NFKC", t).strip().casefold())
+
+    return F.pandas_udf(fold, T.StringType())
 
 
 def canonical_value(folded: "F.Column", domain: list[str]) -> "F.Column":
@@ -85,7 +95,7 @@ def canonical_labels(readings: DataFrame) -> DataFrame:
         ).alias("label")
     ).select("label.*")
     counts = stacked.filter(F.col("raw").isNotNull()).groupBy("field", "raw").agg(F.count(F.lit(1)).alias("readings"))
-    folded = _fold(F.col("raw"))
+    folded = _fold_udf()(F.col("raw"))
     canonical = F.when(F.col("field") == "zone", canonical_value(F.col("_folded"), ZONES)).otherwise(
         canonical_value(F.col("_folded"), ROAD_TYPES)
     )

@@ -364,3 +364,17 @@ SELECT DISTINCT sensorId, roadId, zone, roadType,
        coalesce(roadId, '') || ' (' || coalesce(roadType, '') || ')' AS type_legend
 FROM sensor_readings
 """
+
+
+def congestion_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A congestion classifier fitted on readings, with its held-out quality."""
+    from roadpulse.operators import models
+
+    return models.congestion_classifier(_readings(spark, folder))
+
+
+def road_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour vehicle forecast per road from its hourly history."""
+    from roadpulse.operators import models
+
+    return models.road_volume_forecast(_readings(spark, folder))
