@@ -39,7 +39,7 @@ def congestion_pipeline() -> Pipeline:
     road_type = StringIndexer(inputCol="type_key", outputCol="type_ix", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["zone_ix", "type_ix", "hour"], outputCols=["zone_vec", "type_vec", "hour_vec"])
     features = VectorAssembler(inputCols=["vehicles", "zone_vec", "type_vec", "hour_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[zone, road_type, onehot, features, model])
 
 
@@ -51,6 +51,8 @@ def congestion_classifier(readings: DataFrame, test_fraction: float = 0.2, seed:
     """
     data = congestion_features(readings)
     train, test = data.randomSplit([1 - test_fraction, test_fraction], seed)
+    # The optimiser passes over the training rows many times: keep them materialised.
+    train = train.persist()
     model = congestion_pipeline().fit(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
@@ -60,6 +62,7 @@ def congestion_classifier(readings: DataFrame, test_fraction: float = 0.2, seed:
         F.avg("label").alias("congested_share"),
     )
     rows_train = train.count()
+    train.unpersist()
     return stats.select(
         F.lit(rows_train).cast("bigint").alias("rows_train"),
         "rows_test",
