@@ -115,6 +115,30 @@ def audit_readings(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.audit_readings(_readings(spark, folder))
 
 
+AUDIT_READINGS_SQL = f"""
+WITH r AS (SELECT *, vehicleCount IS NOT NULL AND averageSpeed IS NOT NULL AND occupancyRate IS NOT NULL
+                  AND isfinite(averageSpeed) AND isfinite(occupancyRate) AS numbers_real
+           FROM sensor_readings),
+c AS (SELECT
+  count_if(sensorId IS NULL OR roadId IS NULL OR roadType IS NULL OR zone IS NULL OR vehicleCount IS NULL
+           OR averageSpeed IS NULL OR occupancyRate IS NULL OR eventTime IS NULL) AS missing_field,
+  count_if(zone IS NOT NULL AND zone NOT IN ('Quartier-Gare', 'Plateau-Est', 'Cité-Nord', 'Parc-Logistique',
+                                             'Vieux-Port', 'Colline-Ouest')) AS unknown_zone,
+  count_if(roadType IS NOT NULL AND roadType NOT IN ('Autoroute', 'Boulevard', 'Avenue', 'Rue')) AS unknown_road_type,
+  count_if(vehicleCount IS NOT NULL AND (vehicleCount < 0 OR vehicleCount > 119)) AS count_out_of_range,
+  count_if(NOT isfinite(averageSpeed) OR NOT isfinite(occupancyRate) OR averageSpeed < 0 OR occupancyRate < 0
+           OR occupancyRate > 100) AS bad_measure,
+  count_if(numbers_real AND CASE WHEN vehicleCount > 80
+                                 THEN NOT (averageSpeed BETWEEN 5 AND 39 AND occupancyRate BETWEEN 70 AND 99)
+                                 ELSE NOT (averageSpeed BETWEEN 50 AND 119 AND occupancyRate BETWEEN 0 AND 49)
+                            END) AS regime_mismatch
+FROM r)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM c
+UNPIVOT (violations FOR rule IN (missing_field, unknown_zone, unknown_road_type, count_out_of_range, bad_measure,
+                                 regime_mismatch))
+"""
+
+
 def preview_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Print the schema and return the first five landed readings by arrival."""
     readings = _readings(spark, folder)
@@ -131,6 +155,13 @@ def parse_event_time_job(spark: SparkSession, folder: str) -> DataFrame:
     return _readings(spark, folder).select("seq", ts.alias("ts")).withColumn("canonical", format_event_time("ts"))
 
 
+PARSE_EVENT_TIME_JOB_SQL = f"""
+SELECT seq, ts, strftime(ts, '%Y-%m-%dT%H:%M:%S') || regexp_replace('.' || strftime(ts, '%f'), '[.]?0+$', '')
+       AS canonical
+FROM (SELECT seq, {EVENT_TS} AS ts FROM sensor_readings)
+"""
+
+
 def daily_road_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Road speed table per event date."""
     return timeseries.daily_road_speed(_readings(spark, folder))
@@ -256,6 +287,14 @@ def dedup_redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dedup_redelivered_readings(_readings(spark, folder))
 
 
+DEDUP_REDELIVERED_READINGS_SQL = """
+SELECT min(seq) AS seq, sensorId, roadId, roadType, zone, vehicleCount, averageSpeed, occupancyRate, eventTime,
+       arg_min(ingested_at, seq) AS ingested_at
+FROM sensor_readings
+GROUP BY sensorId, roadId, roadType, zone, vehicleCount, averageSpeed, occupancyRate, eventTime
+"""
+
+
 def approx_distinct_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct sensors per zone."""
     return sketches.approx_distinct_sensors(_readings(spark, folder))
