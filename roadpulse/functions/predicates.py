@@ -29,6 +29,22 @@ def is_congested(
     return F.coalesce((s < F.lit(speed_below)) & (o > F.lit(occupancy_above)), F.lit(False))
 
 
+def congested_filter(
+    speed: Column | str = "averageSpeed",
+    occupancy: Column | str = "occupancyRate",
+    speed_below: float = CONGESTED_SPEED_BELOW,
+    occupancy_above: float = CONGESTED_OCCUPANCY_ABOVE,
+) -> Column:
+    """``is_congested`` as a filter condition.
+
+    The two bounds are plain comparisons on the columns, so they reach the
+    Parquet scan as pushed filters and skip row groups; NaN is excluded after.
+    """
+    s = F.col(speed) if isinstance(speed, str) else speed
+    o = F.col(occupancy) if isinstance(occupancy, str) else occupancy
+    return (s < F.lit(speed_below)) & (o > F.lit(occupancy_above)) & ~F.isnan(s) & ~F.isnan(o)
+
+
 def regime(count: Column | str = "vehicleCount", heavy_above: int = HEAVY_ABOVE) -> Column:
     """'heavy' above the bound, 'free' at or below it, null for a null count."""
     c = F.col(count) if isinstance(count, str) else count

@@ -91,6 +91,8 @@ def threshold_bands(samples: DataFrame, at: Column | None = None) -> DataFrame:
 
 
 def _metric_values(samples: DataFrame, metric: str, at: Column | None) -> DataFrame:
+    """Current values of one metric's series; "now" is taken over all samples, not just this metric's."""
+    at = latest_instant(samples) if at is None else at
     return instant_vector(samples.filter(F.col("metric") == metric), at).drop("metric")
 
 

@@ -14,6 +14,7 @@ from roadpulse.functions.predicates import (
     CONGESTED_OCCUPANCY_ABOVE,
     CONGESTED_SPEED_BELOW,
     HEAVY_ABOVE,
+    congested_filter,
     is_congested,
     real,
     regime,
@@ -44,7 +45,7 @@ def filter_congested(
     occupancy: float = CONGESTED_OCCUPANCY_ABOVE,
 ) -> DataFrame:
     """Readings with speed below and occupancy above the bounds (both strict)."""
-    return readings.filter(is_congested("averageSpeed", "occupancyRate", speed, occupancy))
+    return readings.filter(congested_filter("averageSpeed", "occupancyRate", speed, occupancy))
 
 
 def congestion_listing(readings: DataFrame) -> DataFrame:
