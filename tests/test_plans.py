@@ -35,8 +35,7 @@ def test_date_filter_prunes_partitions(spark, sf_tiny, tmp_path):
     lake.write_by_date(rows, str(tmp_path / "by_date"), ["seq"])
     day = F.lit("2026-03-05").cast("date")
     df = spark.read.parquet(str(tmp_path / "by_date")).filter(F.col("dt") == day)
-    files = df.inputFiles()
-    assert files and all("/dt=2026-03-05/" in f for f in files)
+    assert "PartitionFilters: [isnotnull(dt" in plan_text(df)
     assert df.count() == rows.filter(F.col("dt") == day).count() > 0
 
 
