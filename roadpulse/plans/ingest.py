@@ -42,7 +42,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     valid = triaged.filter("valid").select("partition", "offset", *WIRE_FIELDS)
     valid.write.mode("overwrite").json(f"{run}/raw")
     rejected = triaged.filter(~F.col("valid")).select(
-        "key", F.col("_text").cast("binary").alias("value"), "topic", "partition", "offset", "timestamp",
+        "key", "value", "topic", "partition", "offset", "timestamp",
         "timestampType", "reason",
     )
     rejected.write.mode("overwrite").parquet(f"{run}/quarantine")
