@@ -103,3 +103,40 @@ def canonical_labels(readings: DataFrame) -> DataFrame:
         counts.withColumn("_folded", folded)
         .select("field", "raw", canonical.alias("canonical"), "readings")
     )
+
+
+def sensor_health(readings: DataFrame) -> DataFrame:
+    """Per sensor: readings, event-time span, unusable times, out-of-domain readings and redeliveries.
+
+    A reading is out of domain when its zone or road type is not a known value,
+    its count is outside 0-119, or a measure is NaN, negative or an occupancy
+    over 100. Redeliveries are readings minus distinct readings (all eight wire
+    fields equal). Stuck or chatty devices stand out by count, span and shares.
+    """
+    from roadpulse.functions.timefmt import parse_event_time
+
+    sp, oc, vc = F.col("averageSpeed"), F.col("occupancyRate"), F.col("vehicleCount")
+    out_of_domain = (
+        (F.col("zone").isNotNull() & ~F.col("zone").isin(ZONES))
+        | (F.col("roadType").isNotNull() & ~F.col("roadType").isin(ROAD_TYPES))
+        | (vc.isNotNull() & ~vc.between(0, 119))
+        | F.isnan(sp) | F.isnan(oc) | (sp < 0) | (oc < 0) | (oc > 100)
+    )
+    ts = parse_event_time("eventTime")
+    per_reading = (
+        readings.filter(F.col("sensorId").isNotNull())
+        .groupBy(*WIRE_FIELDS)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.first(ts).alias("ts"),
+            F.first(F.coalesce(out_of_domain, F.lit(False))).alias("bad"),
+        )
+    )
+    return per_reading.groupBy("sensorId").agg(
+        F.sum("copies").alias("readings"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum(F.when(F.col("ts").isNull(), F.col("copies")).otherwise(0)).alias("no_time"),
+        F.sum(F.when(F.col("bad"), F.col("copies")).otherwise(0)).alias("out_of_domain"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"),
+    )

@@ -124,3 +124,14 @@ def scheduled_zone_stats(readings: DataFrame, first_hour: int = 5) -> DataFrame:
         F.sum("vehicles").over(upto).cast("bigint").alias("total_vehicles"),
         F.try_divide(F.sum("occ_sum").over(upto), F.sum("occ_n").over(upto)).alias("avg_occupancy"),
     )
+
+
+def daily_zone_congestion(readings: DataFrame) -> DataFrame:
+    """Congested share of readings per zone and event date: the congestion-rate KPI over time."""
+    return (
+        timed(readings)
+        .withColumn("dt", F.to_date("ts"))
+        .groupBy("dt", "zone")
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_if(is_congested()).alias("congested"))
+        .withColumn("rate", F.col("congested") / F.col("readings"))
+    )

@@ -417,3 +417,47 @@ def road_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from roadpulse.operators import models
 
     return models.road_volume_forecast(_readings(spark, folder))
+
+
+def road_congestion_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of congested readings per road."""
+    return kpis.congestion_rate(_readings(spark, folder), by="roadId")
+
+
+ROAD_CONGESTION_RATE_SQL = CONGESTION_RATE_SQL.replace("zone", "roadId")
+
+
+def daily_zone_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Congested share of readings per zone and event date."""
+    return timeseries.daily_zone_congestion(_readings(spark, folder))
+
+
+DAILY_ZONE_CONGESTION_SQL = f"""
+SELECT CAST(ts AS DATE) AS dt, zone, count(*) AS readings, CAST(count_if({CONGESTED}) AS BIGINT) AS congested,
+       CAST(count_if({CONGESTED}) AS DOUBLE) / count(*) AS rate
+FROM (SELECT *, {EVENT_TS} AS ts FROM sensor_readings) WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def sensor_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-sensor counts, span, unusable times, out-of-domain readings and redeliveries."""
+    return quality.sensor_health(_readings(spark, folder))
+
+
+SENSOR_HEALTH_SQL = f"""
+WITH r AS (SELECT *, {EVENT_TS} AS ts,
+                  coalesce((zone IS NOT NULL AND zone NOT IN ('Quartier-Gare', 'Plateau-Est', 'Cité-Nord',
+                                                           'Parc-Logistique', 'Vieux-Port', 'Colline-Ouest'))
+                        OR (roadType IS NOT NULL AND roadType NOT IN ('Autoroute', 'Boulevard', 'Avenue', 'Rue'))
+                        OR (vehicleCount IS NOT NULL AND (vehicleCount < 0 OR vehicleCount > 119))
+                        OR NOT isfinite(averageSpeed) OR NOT isfinite(occupancyRate)
+                        OR averageSpeed < 0 OR occupancyRate < 0 OR occupancyRate > 100, false) AS bad
+           FROM sensor_readings WHERE sensorId IS NOT NULL),
+d AS (SELECT sensorId, count(*) AS copies, any_value(ts) AS ts, bool_or(bad) AS bad FROM r
+      GROUP BY sensorId, roadId, roadType, zone, vehicleCount, averageSpeed, occupancyRate, eventTime)
+SELECT sensorId, CAST(sum(copies) AS BIGINT) AS readings, min(ts) AS first_ts, max(ts) AS last_ts,
+       CAST(sum(CASE WHEN ts IS NULL THEN copies ELSE 0 END) AS BIGINT) AS no_time,
+       CAST(sum(CASE WHEN bad THEN copies ELSE 0 END) AS BIGINT) AS out_of_domain,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redeliveries
+FROM d GROUP BY sensorId
+"""
