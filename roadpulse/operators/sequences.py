@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.predicates import is_congested
 from roadpulse.functions.timefmt import floor_ntz, seconds_between
-from roadpulse.operators.ordered import consecutive_pairs, running_count_before
+from roadpulse.operators.ordered import gaps_longer_than, running_count_before
 from roadpulse.operators.timeseries import timed
 
 HOUR = 3600
 
 
-def congestion_episodes(readings: DataFrame, bucket_seconds: int = 6 * HOUR) -> DataFrame:
+def congestion_episodes(readings: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Maximal runs of consecutive congested readings per road, in (ts, seq) order.
 
     Gaps-and-islands: a congested row's episode is identified by how many
     non-congested rows of its road precede it. That count is a skew-safe running
     count, so no road is ever held in one task; episodes are then plain
-    aggregates (min/max/count) with map-side combining.
+    aggregates (min/max/count) with map-side combining. ``bucket_seconds``
+    bounds the rows one task sorts: a road's readings of one bucket.
     """
     rows = (
         timed(readings)
@@ -47,10 +48,14 @@ def congestion_episodes(readings: DataFrame, bucket_seconds: int = 6 * HOUR) ->
     )
 
 
-def sensor_silence_gaps(readings: DataFrame, gap_seconds: int = HOUR, bucket_seconds: int = 6 * HOUR) -> DataFrame:
-    """Consecutive distinct event times of a sensor more than ``gap_seconds`` apart."""
+def sensor_silence_gaps(readings: DataFrame, gap_seconds: int = HOUR) -> DataFrame:
+    """Consecutive distinct event times of a sensor more than ``gap_seconds`` apart.
+
+    A gap longer than the bucket crosses bucket boundaries, so buckets of
+    ``gap_seconds`` reduce the work to a per-(sensor, bucket) min/max aggregate.
+    """
     rows = timed(readings).filter(F.col("sensorId").isNotNull()).select("sensorId", "ts")
-    pairs = consecutive_pairs(rows, ["sensorId"], "ts", floor_ntz("ts", bucket_seconds))
+    pairs = gaps_longer_than(rows, ["sensorId"], "ts", floor_ntz("ts", gap_seconds))
     gap = seconds_between(F.col("cur"), F.col("prev"))
     return pairs.select(
         "sensorId", F.col("prev").alias("gap_start"), F.col("cur").alias("gap_end"), gap.alias("gap_seconds")

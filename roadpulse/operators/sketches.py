@@ -13,7 +13,7 @@ def approx_distinct_sensors(readings: DataFrame, by: str = "zone", rsd: float =
     return readings.groupBy(by).agg(F.approx_count_distinct("sensorId", rsd).cast("double").alias("sensors"))
 
 
-def approx_speed_quantiles(readings: DataFrame, by: str = "roadId", accuracy: int = 10000) -> DataFrame:
+def approx_speed_quantiles(readings: DataFrame, by: str = "roadId", accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile of speed per group from a mergeable quantile sketch.
 
     ``percentile_approx`` returns an actual value whose rank is within

@@ -158,7 +158,7 @@ def write_raw_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Readings written partitioned by event date; returns readings per date as written."""
     readings = with_event_ts(read_table(spark, folder, READINGS)).withColumn("dt", F.to_date("ts"))
     out = work_dir(spark, "readings_by_date")
-    lake.write_by_date(readings, out, ["seq"])
+    lake.write_by_date(readings, out)
     return spark.read.parquet(out).groupBy("dt").agg(F.count(F.lit(1)).alias("readings"))
 
 
@@ -167,7 +167,7 @@ def compact_raw_zone_by_date(spark: SparkSession, folder: str) -> DataFrame:
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW)).drop("corrupt")
     readings = readings.withColumn("ts", parse_event_time("eventTime")).withColumn("dt", F.to_date("ts"))
     out = work_dir(spark, "raw_by_date")
-    lake.write_by_date(readings, out, ["path", "position"])
+    lake.write_by_date(readings, out)
     back = spark.read.parquet(out)
     return back.select("path", "position", *WIRE_FIELDS, "ts", "dt")
 

@@ -32,7 +32,7 @@ def test_date_filter_prunes_partitions(spark, sf_tiny, tmp_path):
     from roadpulse.sources import lake
 
     rows = with_event_ts(spark.read.parquet(f"{sf_tiny}/sensor_readings.parquet")).withColumn("dt", F.to_date("ts"))
-    lake.write_by_date(rows, str(tmp_path / "by_date"), ["seq"])
+    lake.write_by_date(rows, str(tmp_path / "by_date"))
     day = F.lit("2026-03-05").cast("date")
     df = spark.read.parquet(str(tmp_path / "by_date")).filter(F.col("dt") == day)
     assert "PartitionFilters: [isnotnull(dt" in plan_text(df)

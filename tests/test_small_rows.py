@@ -153,7 +153,7 @@ def test_congestion_episodes_runs(spark):
 def test_silence_gaps_across_buckets(spark):
     times = ["2026-01-01T00:00:00", "2026-01-01T00:30:00", "2026-01-01T02:00:00", "2026-01-01T02:00:00", "2026-01-02T06:00:00"]
     rows = [(i, "S-1", "R-1", "Rue", "Vieux-Port", 1, 50.0, 10.0, t) for i, t in enumerate(times)]
-    gaps = sequences.sensor_silence_gaps(frame(spark, rows), gap_seconds=3600, bucket_seconds=3600).collect()
+    gaps = sequences.sensor_silence_gaps(frame(spark, rows), gap_seconds=3600).collect()
     assert sorted(r["gap_seconds"] for r in gaps) == [5400.0, 28 * 3600.0]
 
 
