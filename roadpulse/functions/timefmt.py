@@ -19,12 +19,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """``timestamp_ntz`` of an event-time text, fraction cut (not rounded) to microseconds."""
+    """``timestamp_ntz`` of an event-time text, fraction cut (not rounded) to microseconds.
+
+    One pattern test validates the layout; the parts are then taken by
+    position (date 1-10, time 12-19, fraction from 21) and cast, which
+    rejects impossible dates such as 0000-00-00.
+    """
     t = _col(text)
-    date_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(t, EVENT_TIME_PATTERN, 3), 1, 6), 6, "0")
-    normalised = F.concat(date_part, F.lit(" "), time_part, F.lit("."), frac)
+    frac = F.rpad(F.substring(t, 21, 6), 6, "0")
+    normalised = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8), F.lit("."), frac)
     return F.when(t.rlike(EVENT_TIME_PATTERN), normalised.try_cast("timestamp_ntz"))
 
 

@@ -66,25 +66,29 @@ LATENESS_BUCKETS = [("ahead", 0), ("under_1m", 60), ("under_1h", HOUR), ("under_
 
 
 def arrival_lateness(readings: DataFrame) -> DataFrame:
-    """How long after their event time readings land, in fixed buckets (all six always present)."""
+    """How long after their event time readings land, in fixed buckets (all six always present).
+
+    One global aggregate computes every bucket's count and maximum, then an
+    unpivot turns it into rows, so empty buckets appear without any join.
+    """
     with_ts = with_event_ts(readings)
     lateness = seconds_between(F.col("ingested_at"), F.col("ts"))
     bucket = F.when(F.col("ts").isNull(), F.lit("no_time"))
     for name, bound in LATENESS_BUCKETS:
         bucket = bucket.when(lateness < bound, F.lit(name)) if bound is not None else bucket.otherwise(F.lit(name))
-    counted = (
-        with_ts.select(bucket.alias("bucket"), F.when(F.col("ts").isNotNull(), lateness).alias("lateness"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("readings"), F.max("lateness").alias("max_seconds"))
-    )
-    # The six bucket names are a fixed constant; a broadcast outer join keeps empty buckets.
     names = [n for n, _ in LATENESS_BUCKETS] + ["no_time"]
-    spark = readings.sparkSession
-    all_buckets = spark.createDataFrame([(n,) for n in names], "bucket string")
-    return F.broadcast(all_buckets).join(counted, "bucket", "left").select(
-        "bucket",
-        F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),
-        F.col("max_seconds").cast("double").alias("max_seconds"),
+    tagged = with_ts.select(bucket.alias("bucket"), lateness.alias("lateness"))
+    stats = tagged.agg(
+        *[
+            F.struct(
+                F.count_if(F.col("bucket") == name).alias("readings"),
+                F.max(F.when(F.col("bucket") == name, F.col("lateness"))).alias("max_seconds"),
+            ).alias(name)
+            for name in names
+        ]
+    )
+    return stats.unpivot([], names, "bucket", "s").select(
+        "bucket", F.col("s.readings").alias("readings"), F.col("s.max_seconds").alias("max_seconds")
     )
 
 
