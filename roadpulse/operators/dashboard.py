@@ -131,6 +131,16 @@ def top_series(samples: DataFrame, k: int = 5, at: Column | None = None) -> Data
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *SAMPLE_LABELS, "value")
 
 
+def top_series_table(top: DataFrame) -> DataFrame:
+    """The top-five panel as displayed: labels and value renamed, rank order kept."""
+    return top.orderBy("rank").select(
+        F.col("roadId").alias("Route"),
+        F.col("roadType").alias("Type"),
+        F.col("zone").alias("Zone"),
+        F.col("value").alias("Véhicules"),
+    )
+
+
 def series_summary(samples: DataFrame, end: Column | None = None, span: str = LOOKBACK) -> DataFrame:
     """Legend figures per label set over the trailing range: vehicles mean/max, speed mean/min."""
     end = latest_instant(samples) if end is None else end

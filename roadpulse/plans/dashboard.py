@@ -238,3 +238,13 @@ SELECT tick, {_LABELS}, value,
                                roadType NULLS FIRST, instance NULLS FIRST, job NULLS FIRST) AS INTEGER) AS rank
 FROM at_tick WHERE metric = 'traffic_vehicles'
 """
+
+
+def top_series_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-five panel as displayed: Route, Type, Zone, Véhicules."""
+    return dashboard.top_series_table(dashboard.top_series(_samples(spark, folder), k=5))
+
+
+TOP_SERIES_TABLE_SQL = f"""
+SELECT roadId AS Route, roadType AS Type, zone AS Zone, value AS "Véhicules" FROM ({TOP_SERIES_SQL}) ORDER BY rank
+"""

@@ -91,36 +91,45 @@ def raw_zone_readings(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.raw_readings(read_table(spark, folder, RAW))
 
 
-def batch_traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch job: raw zone to road speeds, zone totals and the congestion listing.
+def run_batch_kpis(files: DataFrame, out: str) -> DataFrame:
+    """The batch KPI job over raw-zone files given as rows (a table or ``raw_zone.read_raw_files``).
 
-    Readings are decoded once and kept for the four outputs. Unparseable files
-    are reported, the readings' schema and first rows are printed, and the
-    saved zone table is overwritten; the saved table is returned.
+    Readings are decoded once and kept for the four outputs written under
+    ``out``: ``unreadable_files``, ``road_speed``, ``congestion_listing`` and
+    ``zone_stats`` (replaced on every run). The readings' schema and first
+    rows are printed. Returns the saved zone table read back.
     """
-    files = read_table(spark, folder, RAW)
-    run = work_dir(spark, "batch_kpis")
     readings = raw_zone.raw_readings(files).persist()
-    raw_zone.unreadable_files(files).write.mode("overwrite").parquet(f"{run}/unreadable_files")
+    raw_zone.unreadable_files(files).write.mode("overwrite").parquet(f"{out}/unreadable_files")
     readings.printSchema()
     readings.show(5, truncate=False)
-    kpis.road_speed_stats(readings).write.mode("overwrite").parquet(f"{run}/road_speed")
-    kpis.congestion_listing(readings).write.mode("overwrite").parquet(f"{run}/congestion_listing")
-    saved = lake.overwrite_parquet(kpis.zone_stats(readings), f"{run}/zone_stats")
+    kpis.road_speed_stats(readings).write.mode("overwrite").parquet(f"{out}/road_speed")
+    kpis.congestion_listing(readings).write.mode("overwrite").parquet(f"{out}/congestion_listing")
+    saved = lake.overwrite_parquet(kpis.zone_stats(readings), f"{out}/zone_stats")
     readings.unpersist()
     return saved
 
 
+def batch_traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch job: raw zone to road speeds, zone totals and the congestion listing; returns the saved zone table."""
+    return run_batch_kpis(read_table(spark, folder, RAW), work_dir(spark, "batch_kpis"))
+
+
 def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The saved zone table checked against a recomputation from the raw zone."""
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW))
     return kpis.validate_zone_stats(readings, read_table(spark, folder, SAVED_ZONE_STATS))
 
 
-def kpi_run_with_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled run: save zone stats from the raw zone, verify the saved table, report; fails on mismatch."""
-    readings = raw_zone.raw_readings(read_table(spark, folder, RAW)).persist()
-    saved = lake.overwrite_parquet(kpis.zone_stats(readings), work_dir(spark, "scheduled_zone_table"))
+def run_checked_kpis(files: DataFrame, out: str) -> DataFrame:
+    """A scheduled run over raw-zone files: save zone stats under ``out``, verify them, report.
+
+    Raises when the saved table does not match a recomputation from the raw
+    zone; otherwise returns the one-row run report.
+    """
+    spark = files.sparkSession
+    readings = raw_zone.raw_readings(files).persist()
+    saved = lake.overwrite_parquet(kpis.zone_stats(readings), f"{out}/zone_stats")
     check = kpis.validate_zone_stats(readings, saved).agg(
         F.count(F.lit(1)).alias("zones_checked"), F.count_if(~F.col("ok")).alias("zones_mismatched")
     )
@@ -138,6 +147,11 @@ def kpi_run_with_checks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
 
 
+def kpi_run_with_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled run: save zone stats from the raw zone, verify the saved table, report; fails on mismatch."""
+    return run_checked_kpis(read_table(spark, folder, RAW), work_dir(spark, "scheduled_run"))
+
+
 def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Zone totals kept up to date from newly landed raw files only."""
     files = read_table(spark, folder, RAW)

@@ -141,7 +141,7 @@ def test_bad_raw_files(spark, sf_small):
 def test_duplicate_raw_files(spark, sf_small):
     groups = collections.defaultdict(list)
     for f in table(sf_small, "raw_batches"):
-        if f["content"].strip() in ("", "[]"):
+        if f["content"] in ("", "[]"):
             continue
         groups[f["content"]].append((f["modified_at"], f["path"]))
     expected = {}
@@ -246,3 +246,20 @@ def test_upsert_equals_latest(spark, sf_small, job):
     got = sorted(tuple(map(str, r)) for r in getattr(ingest, job)(spark, sf_small).collect())
     want = sorted(tuple(map(str, r)) for r in R.latest_gauges(spark, sf_small).collect())
     assert got == want
+
+
+def test_raw_files_written_read_back_in_order(spark, sf_small, tmp_path):
+    from roadpulse.sources import lake, raw_zone
+
+    readings = spark.read.parquet(f"{sf_small}/sensor_readings.parquet")
+    batches = lake.batches_of_ten(readings)
+    lake.write_one_file_per_row(batches, "content", str(tmp_path / "raw"))
+    files = raw_zone.read_raw_files(spark, str(tmp_path / "raw"), glob="*.txt")
+    assert files.count() == batches.count()
+    scanned = raw_zone.scan_raw_zone(files)
+    assert scanned.filter("corrupt").count() == 0
+    contents = {r["content"]: r["first_seq"] for r in batches.select("content", "first_seq").collect()}
+    by_file = {r["path"]: contents[r["content"].rstrip("\n")] for r in files.select("path", "content").collect()}
+    got = sorted((by_file[r["path"]], r["position"], r["vehicleCount"], r["eventTime"]) for r in scanned.collect())
+    want = sorted(readings.select("seq", "vehicleCount", "eventTime").collect())
+    assert [(g[2], g[3]) for g in got] == [(w["vehicleCount"], w["eventTime"]) for w in want]
