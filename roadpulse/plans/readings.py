@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import format_event_time, parse_event_time
 from roadpulse.operators import gauges, kpis, quality, sequences, sketches, timeseries
