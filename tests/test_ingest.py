@@ -11,6 +11,17 @@ from roadpulse.plans import ingest
 from tests.wire_reference import FIELDS, decode_text, event_ts, parse_array
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_small(request, data_root):
+    """The jobs are checked on the small scale factor and on the odd-rows copy."""
+    import os
+
+    folder = f"{data_root}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 def table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
