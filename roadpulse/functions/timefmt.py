@@ -32,10 +32,25 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def format_event_time(ts: Column | str) -> Column:
-    """Canonical text of a timestamp: ``yyyy-MM-ddTHH:mm:ss`` plus the fraction without trailing zeros."""
+    """Canonical text of a timestamp: ``yyyy-MM-ddTHH:mm:ss`` plus the fraction without trailing zeros.
+
+    Assembled from the wall-clock fields, so no session time zone is involved.
+    """
+    t = _col(ts)
+    clock = F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
+    )
+    micros = F.lpad(F.pmod(ntz_micros(t), F.lit(1_000_000)).cast("string"), 6, "0")
+    fraction = F.regexp_replace(F.concat(F.lit("."), micros), r"\.?0+$", "")
+    return F.concat(clock, fraction)
+
+
+def compact_stamp(ts: Column | str) -> Column:
+    """``yyyyMMdd_HHmmss`` text of a wall-clock timestamp, from its fields (no time zone involved)."""
     t = _col(ts)
-    fraction = F.regexp_replace(F.concat(F.lit("."), F.date_format(t, "SSSSSS")), r"\.?0+$", "")
-    return F.concat(F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss"), fraction)
+    return F.format_string(
+        "%04d%02d%02d_%02d%02d%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t)
+    )
 
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -51,13 +66,24 @@ def instant_to_local(ts: Column | str, offset_hours: int = 1) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """Difference of two timestamps in seconds, as a double with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / 1_000_000.0
+    """Difference of two wall-clock timestamps in seconds, as a double with microsecond precision."""
+    return (ntz_micros(later) - ntz_micros(earlier)).cast("double") / 1_000_000.0
 
 
 def ntz_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock ``timestamp_ntz``.
+
+    Built from the date and clock fields, which are pure wall time;
+    ``timestamp_diff`` would route a wall time that does not exist in the
+    session zone (a daylight-saving gap) through that zone and shift it.
+    """
+    t = _col(ts)
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    )
 
 
 def ntz_from_micros(micros: Column) -> Column:

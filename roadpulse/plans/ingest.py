@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions.timefmt import parse_event_time
+from roadpulse.functions.timefmt import ntz_literal, parse_event_time
 from roadpulse.operators import gauges, kpis
 from roadpulse.operators.timeseries import with_event_ts
 from roadpulse.schema import WIRE_FIELDS
@@ -155,7 +155,7 @@ def kpi_run_with_checks(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Zone totals kept up to date from newly landed raw files only."""
     files = read_table(spark, folder, RAW)
-    cut = F.lit(dt.datetime(2026, 3, 14)).cast("timestamp_ntz")
+    cut = ntz_literal(dt.datetime(2026, 3, 14))
     store = work_dir(spark, "zone_totals")
     kpis.update_zone_totals(spark, store, files.filter(F.col("modified_at") < cut))
     kpis.update_zone_totals(spark, store, files.filter(F.col("modified_at") >= cut))
@@ -196,7 +196,7 @@ def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_gauge_table(spark: SparkSession, folder: str) -> DataFrame:
     """A stored latest-value table built from early readings, then merged with later ones (twice)."""
     readings = read_table(spark, folder, READINGS)
-    cut = F.lit(dt.datetime(2026, 3, 14)).cast("timestamp_ntz")
+    cut = ntz_literal(dt.datetime(2026, 3, 14))
     table = work_dir(spark, "gauge_table")
     gauges.latest_with_seq(readings.filter(F.col("ingested_at") < cut)).write.mode("overwrite").parquet(table)
     later = readings.filter(F.col("ingested_at") >= cut)
