@@ -207,6 +207,16 @@ def values_at_instants(samples: DataFrame, metrics: list[str], lookback_seconds:
     )
 
 
+def or_default(left: DataFrame, fallback: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``left`` plus the ``fallback`` rows whose keys ``on`` have no match in ``left``.
+
+    The dashboard's ``... or vector(0)``: an instant without a congested series
+    gets the fallback value instead of a gap.
+    """
+    missing = fallback.join(left.select(*on), on, "left_anti")
+    return left.unionByName(missing)
+
+
 def congested_counts(samples: DataFrame, keep_zero: bool) -> DataFrame:
     """Number of congested label sets (speed < 30 and occupancy > 50) at every instant."""
     values = values_at_instants(samples, ["traffic_speed", "traffic_occupancy"])
@@ -221,9 +231,10 @@ def congested_counts(samples: DataFrame, keep_zero: bool) -> DataFrame:
     )
     if not keep_zero:
         return counts
-    instants = samples.select(floor_instant_seconds("scraped_at").alias("tick")).distinct()
-    # "or vector(0)": instants with no congested set get 0 instead of a gap.
-    return instants.join(counts, "tick", "left").select("tick", F.coalesce("congested", F.lit(0)).cast("bigint").alias("congested"))
+    zeros = samples.select(floor_instant_seconds("scraped_at").alias("tick")).distinct().withColumn(
+        "congested", F.lit(0).cast("bigint")
+    )
+    return or_default(counts, zeros, ["tick"])
 
 
 def rank_series(samples: DataFrame, metric: str = "traffic_vehicles") -> DataFrame:
