@@ -75,9 +75,9 @@ def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
 def bad_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files to quarantine with the reason; copies of them are written to a quarantine folder."""
     files = read_table(spark, folder, RAW)
-    bad = raw_zone.bad_raw_files(files)
+    bad = raw_zone.classify_raw_files(files).filter(F.col("reason").isNotNull())
     out = work_dir(spark, "raw_quarantine")
-    files.join(bad, "path", "left_semi").join(bad, "path").write.mode("overwrite").parquet(out)
+    bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("path", "reason")
 
 

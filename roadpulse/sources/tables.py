@@ -4,7 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Columns that spread each table's rows evenly when its files give too few scan tasks.
+SPREAD_KEYS = {
+    "sensor_readings": ["seq"],
+    "topic_messages": ["partition", "offset"],
+    "raw_batches": ["path"],
+    "metric_samples": ["scraped_at", "metric", "roadId"],
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``; column pruning and filters reach the scan.
+
+    When the files split into fewer scan tasks than the cluster has cores (one
+    large row group, a handful of files), rows are hash-spread over the
+    cores first, so the per-row work (JSON decoding, time parsing) runs in
+    parallel. A table landed as many files or row groups is left as it is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    keys = SPREAD_KEYS.get(name)
+    cores = spark.sparkContext.defaultParallelism
+    if keys and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, *keys)
+    return df

@@ -24,7 +24,8 @@ def test_congestion_bounds_reach_the_scan(spark, sf_tiny):
 def test_listing_reads_only_its_columns(spark, sf_tiny):
     plan = plan_text(readings.congestion_listing(spark, sf_tiny))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert "seq" not in schema and "ingested_at" not in schema and "sensorId" not in schema
+    # seq may be read to spread a single-row-group table over the cores; nothing else beyond the listing.
+    assert "ingested_at" not in schema and "sensorId" not in schema and "roadType" not in schema
 
 
 def test_date_filter_prunes_partitions(spark, sf_tiny, tmp_path):
