@@ -189,7 +189,7 @@ def compact_raw_zone_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def write_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Landed readings written back as one-line files of ten readings in arrival order."""
     batches = lake.batches_of_ten(read_table(spark, folder, READINGS)).persist()
-    lake.write_one_file_per_row(batches, "content", work_dir(spark, "raw_batches_out"))
+    lake.write_one_file_per_row(batches, "content", work_dir(spark, "raw_batches_out"), "batch_id")
     return batches
 
 

@@ -264,7 +264,7 @@ def test_raw_files_written_read_back_in_order(spark, sf_small, tmp_path):
 
     readings = spark.read.parquet(f"{sf_small}/sensor_readings.parquet")
     batches = lake.batches_of_ten(readings)
-    lake.write_one_file_per_row(batches, "content", str(tmp_path / "raw"))
+    lake.write_one_file_per_row(batches, "content", str(tmp_path / "raw"), "batch_id")
     files = raw_zone.read_raw_files(spark, str(tmp_path / "raw"), glob="*.txt")
     assert files.count() == batches.count()
     scanned = raw_zone.scan_raw_zone(files)
