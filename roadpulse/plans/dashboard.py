@@ -14,7 +14,7 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SAMPLES)
 
 
-# Reference SQL pieces: distinct samples and each series' value at the latest scrape.
+# Pieces of the expected-result SQL: distinct samples and each series' value at the latest scrape.
 _SERIES = "metric, roadId, zone, roadType, instance, job"
 _LABELS = "roadId, zone, roadType, instance, job"
 _CURRENT = f"""

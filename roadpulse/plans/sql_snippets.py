@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference queries used to test the jobs."""
+"""Shared pieces of the DuckDB statements of expected results used to test the jobs."""
 
 # Event time as a local timestamp: 'yyyy-MM-dd', 'T' or a space, 'HH:mm:ss',
 # optional fraction of 1-9 digits cut to microseconds; anything else is null.

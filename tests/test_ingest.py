@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.plans import ingest
-from tests.wire_reference import FIELDS, decode_text, event_ts, parse_array
+from tests.wire_rules import FIELDS, decode_obj, decode_text, event_ts, parse_array
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -116,14 +116,12 @@ def test_scan_raw_zone(spark, sf_small):
                 expected[(f["path"], None, None, None, True)] += 1
             continue
         for i, e in enumerate(arr):
-            fields, wrong, _, _ = __import__("tests.wire_reference", fromlist=["decode_obj"]).decode_obj(e)
+            fields, wrong, _, _ = decode_obj(e)
             expected[(f["path"], i, fields["vehicleCount"], fields["zone"], wrong)] += 1
     assert got == expected
 
 
 def test_bad_raw_files(spark, sf_small):
-    from tests.wire_reference import decode_obj
-
     got = {r["path"]: r["reason"] for r in ingest.bad_raw_files(spark, sf_small).collect()}
     expected = {}
     for f in table(sf_small, "raw_batches"):
@@ -166,8 +164,6 @@ def test_duplicate_raw_files(spark, sf_small):
 
 
 def _raw_zone_totals(folder):
-    from tests.wire_reference import decode_obj
-
     tot = {}
     for f in table(folder, "raw_batches"):
         if not f["path"].endswith(".json"):
@@ -235,7 +231,7 @@ def test_write_raw_batches_round_trip(spark, sf_small):
 
 
 def test_encode_decodes_back(spark, sf_small):
-    from tests.wire_reference import decode_text
+    from tests.wire_rules import decode_text
 
     readings = {r["seq"]: r for r in table(sf_small, "sensor_readings")}
     for rec in ingest.encode_messages(spark, sf_small).collect():

@@ -189,6 +189,7 @@ def test_batches_of_ten_keep_the_remainder(hand):
 
 
 def test_count_batches_across_offset_buckets(spark):
+    # Made-up topic records: 25 in partition 0 and 7 in partition 1, values irrelevant here.
     rows = [(None, b"{}", "t", p, o, T0, 0) for p in (0, 1) for o in range(0, 25 if p == 0 else 7)]
     msgs = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     got = topic.count_batches(msgs, offset_bucket=4).collect()
