@@ -153,10 +153,11 @@ def require_valid(report: DataFrame) -> None:
         raise RuntimeError(f"saved zone table does not match the raw zone: {[r['zone'] for r in bad]}")
 
 
-def zone_partials(readings: DataFrame) -> DataFrame:
+def zone_partials(readings: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Mergeable per-zone partial sums: vehicles and occupancy sums and counts."""
     occ = real("occupancyRate")
-    return readings.groupBy("zone").agg(
+    return readings.groupBy(*(by or []), "zone").agg(
+        F.count(F.lit(1)).alias("readings"),
         F.sum("vehicleCount").cast("bigint").alias("vehicles"),
         F.count("vehicleCount").alias("vehicles_n"),
         F.sum(occ).alias("occupancy_sum"),
@@ -164,45 +165,53 @@ def zone_partials(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_zone_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("zone").agg(
+def totals_from_partials(partials: DataFrame) -> DataFrame:
+    """Zone totals (total vehicles, mean occupancy) from partial sums of any granularity."""
+    merged = partials.groupBy("zone").agg(
+        F.sum("readings").alias("readings"),
         F.sum("vehicles").alias("vehicles"),
         F.sum("vehicles_n").alias("vehicles_n"),
         F.sum("occupancy_sum").alias("occupancy_sum"),
         F.sum("occupancy_n").alias("occupancy_n"),
     )
+    return merged.filter(F.col("readings") > 0).select(
+        "zone",
+        F.when(F.col("vehicles_n") > 0, F.col("vehicles")).cast("bigint").alias("total_vehicles"),
+        F.try_divide(F.col("occupancy_sum"), F.col("occupancy_n")).alias("avg_occupancy"),
+    )
 
 
 def update_zone_totals(spark, store: str, files: DataFrame) -> None:
-    """Fold raw files not seen before into the stored zone totals at ``store``.
-
-    The store holds per-zone partial sums (``store/totals``) and the paths
-    already folded in (``store/paths``). Files whose path is recorded are
-    skipped, so a rerun is a no-op. The merged totals are checkpointed before
-    the store is overwritten, cutting the read of the old totals from the plan.
+    """Fold raw files not seen before into the zone totals kept at ``store``.
+
+    ``store/partials`` holds one row of partial sums per (file, zone); it is
+    only ever appended to, and a file whose path is already there is skipped,
+    so a rerun is a no-op and an interrupted run leaves nothing half-written
+    (an append commits all its files or none). ``store/totals`` is the merged
+    zone table, rewritten from the partials after each update; it can always be
+    rebuilt from them.
     """
     from roadpulse.sources import raw_zone
 
-    totals_path, paths_path = f"{store}/totals", f"{store}/paths"
+    partials_path, totals_path = f"{store}/partials", f"{store}/totals"
     try:
-        done = spark.read.parquet(paths_path)
-        totals = spark.read.parquet(totals_path)
+        done = spark.read.parquet(partials_path).select("path").distinct()
     except AnalysisException:
         done = spark.createDataFrame([], "path string")
-        totals = None
     new_files = raw_zone.json_files(files).join(done, "path", "left_anti")
-    new_partials = zone_partials(raw_zone.raw_readings(new_files))
-    merged = new_partials if totals is None else merge_zone_partials(totals, new_partials)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(totals_path)
-    new_files.select("path").distinct().write.mode("append").parquet(paths_path)
+    # Partial sums are a few rows per file; keep them so the files are decoded once.
+    partials = zone_partials(raw_zone.raw_readings(new_files), by=["path"]).persist()
+    # Files without readings still get a row (no zone, zero counts) so they count as processed.
+    empty = new_files.select("path").join(partials.select("path"), "path", "left_anti").select(
+        "path",
+        F.lit(None).cast("string").alias("zone"),
+        *[F.lit(0).cast(partials.schema[c].dataType).alias(c) for c in partials.columns[2:]],
+    )
+    partials.unionByName(empty).write.mode("append").parquet(partials_path)
+    partials.unpersist()
+    totals_from_partials(spark.read.parquet(partials_path)).write.mode("overwrite").parquet(totals_path)
 
 
 def read_zone_totals(spark, store: str) -> DataFrame:
     """Zone totals from a store kept by ``update_zone_totals``."""
-    totals = spark.read.parquet(f"{store}/totals")
-    return totals.select(
-        "zone",
-        F.when(F.col("vehicles_n") > 0, F.col("vehicles")).cast("bigint").alias("total_vehicles"),
-        F.try_divide(F.col("occupancy_sum"), F.col("occupancy_n")).alias("avg_occupancy"),
-    )
+    return spark.read.parquet(f"{store}/totals")

@@ -159,6 +159,8 @@ def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     store = work_dir(spark, "zone_totals")
     kpis.update_zone_totals(spark, store, files.filter(F.col("modified_at") < cut))
     kpis.update_zone_totals(spark, store, files.filter(F.col("modified_at") >= cut))
+    # A rerun over files already folded in changes nothing.
+    kpis.update_zone_totals(spark, store, files)
     return kpis.read_zone_totals(spark, store)
 
 
