@@ -23,7 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     keys = SPREAD_KEYS.get(name)
-    cores = spark.sparkContext.defaultParallelism
-    if keys and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, *keys)
-    return df
+    if not keys:
+        return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A session without a local context (a remote client) plans scans on the server.
+        return df
+    return df.repartition(cores, *keys) if splits < cores else df
