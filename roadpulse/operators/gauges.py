@@ -157,12 +157,30 @@ def latest_with_seq(readings: DataFrame, labels: list[str] = LABELS) -> DataFram
     )
 
 
-def upsert_latest(spark, table: str, new_readings: DataFrame, labels: list[str] = LABELS) -> None:
-    """Merge new readings into the latest-value table stored at ``table``, in place.
+def write_gauge_version(table: str, gauges: DataFrame, version: int) -> None:
+    """Add ``gauges`` to the stored gauge table as version ``version``.
 
-    The merged table is checkpointed (to the shared checkpoint folder) before
-    the overwrite, so the write never reads the files it replaces.
+    Each version is its own ``v=<n>`` partition written by an append, which
+    commits all of its files or none: an interrupted merge leaves the previous
+    version current. Earlier versions stay as history.
     """
+    gauges.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(table)
+
+
+def read_gauge_table(spark, table: str) -> DataFrame:
+    """The current (newest) version of a stored gauge table."""
     stored = spark.read.parquet(table)
-    merged = merge_latest(stored, new_readings, labels).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
+    newest = stored.select(F.max("v")).scalar()
+    return stored.filter(F.col("v") == newest).drop("v")
+
+
+def upsert_latest(spark, table: str, new_readings: DataFrame, labels: list[str] = LABELS) -> None:
+    """Merge new readings into the stored latest-value table at ``table`` as its next version.
+
+    The merged table is checkpointed (to the shared checkpoint folder) so the
+    new version is written from materialised rows, not by re-reading the
+    version it replaces. Merging the same readings again gives the same rows.
+    """
+    current_version = spark.read.parquet(table).agg(F.max("v")).first()[0]
+    merged = merge_latest(read_gauge_table(spark, table), new_readings, labels).checkpoint(eager=True)
+    write_gauge_version(table, merged, current_version + 1)

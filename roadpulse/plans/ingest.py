@@ -200,9 +200,9 @@ def upsert_gauge_table(spark: SparkSession, folder: str) -> DataFrame:
     readings = read_table(spark, folder, READINGS)
     cut = ntz_literal(dt.datetime(2026, 3, 14))
     table = work_dir(spark, "gauge_table")
-    gauges.latest_with_seq(readings.filter(F.col("ingested_at") < cut)).write.mode("overwrite").parquet(table)
+    gauges.write_gauge_version(table, gauges.latest_with_seq(readings.filter(F.col("ingested_at") < cut)), 0)
     later = readings.filter(F.col("ingested_at") >= cut)
     gauges.upsert_latest(spark, table, later)
     # A replayed merge of the same readings leaves the table unchanged.
     gauges.upsert_latest(spark, table, later)
-    return spark.read.parquet(table).drop("seq")
+    return gauges.read_gauge_table(spark, table).drop("seq")
