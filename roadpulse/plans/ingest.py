@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 from roadpulse.functions.timefmt import ntz_literal, parse_event_time
 from roadpulse.operators import gauges, kpis
 from roadpulse.operators.timeseries import with_event_ts
+from roadpulse.plans.readings import LATEST_GAUGES_SQL, ZONE_STATS_SQL
+from roadpulse.plans.sql_snippets import EVENT_TS
 from roadpulse.schema import WIRE_FIELDS
 from roadpulse.session import work_dir
 from roadpulse.sources import lake, raw_zone, topic
@@ -62,11 +64,30 @@ def count_batches(spark: SparkSession, folder: str) -> DataFrame:
     return topic.count_batches(read_table(spark, folder, TOPIC)).drop("timestamp")
 
 
+COUNT_BATCHES_SQL = """
+WITH n AS (SELECT partition, "offset", row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1 AS num,
+                  count(*) OVER (PARTITION BY partition) AS total
+           FROM topic_messages)
+SELECT partition, "offset", num // 10 AS batch_id, (num // 10 + 1) * 10 <= total AS is_full FROM n
+"""
+
+
 def batch_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Stable raw-zone file name per ten-record batch."""
     return topic.batch_file_names(read_table(spark, folder, TOPIC))
 
 
+BATCH_FILE_NAMES_SQL = """
+WITH n AS (SELECT partition, timestamp,
+                  (row_number() OVER (PARTITION BY partition ORDER BY "offset") - 1) // 10 AS batch_id
+           FROM topic_messages)
+SELECT partition, batch_id,
+       'traffic_' || strftime((max(timestamp) AT TIME ZONE 'UTC') + INTERVAL 1 HOUR, '%Y%m%d_%H%M%S')
+       || '_' || partition || '-' || batch_id || '.json' AS file_name
+FROM n GROUP BY partition, batch_id
+"""
+
+
 def scan_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-zone files read into one row per reading, unreadable files flagged."""
     return raw_zone.scan_raw_zone(read_table(spark, folder, RAW))
@@ -86,6 +107,13 @@ def duplicate_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.duplicate_raw_files(read_table(spark, folder, RAW))
 
 
+DUPLICATE_RAW_FILES_SQL = """
+WITH k AS (SELECT path, modified_at, content FROM raw_batches WHERE content NOT IN ('', '[]')),
+o AS (SELECT content, arg_min(path, (modified_at, path)) AS original_path FROM k GROUP BY content HAVING count(*) > 1)
+SELECT k.path, o.original_path FROM k JOIN o USING (content) WHERE k.path <> o.original_path
+"""
+
+
 def raw_zone_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of the readable '.json' raw files."""
     return raw_zone.raw_readings(read_table(spark, folder, RAW))
@@ -170,6 +198,9 @@ def write_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     return lake.overwrite_parquet(stats, work_dir(spark, "traffic_zone_stats"))
 
 
+WRITE_ZONE_STATS_SQL = ZONE_STATS_SQL
+
+
 def write_raw_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Readings written partitioned by event date; returns readings per date as written."""
     readings = with_event_ts(read_table(spark, folder, READINGS)).withColumn("dt", F.to_date("ts"))
@@ -178,6 +209,11 @@ def write_raw_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).groupBy("dt").agg(F.count(F.lit(1)).alias("readings"))
 
 
+WRITE_RAW_PARTITIONED_SQL = f"""
+SELECT CAST(ts AS DATE) AS dt, count(*) AS readings FROM (SELECT {EVENT_TS} AS ts FROM sensor_readings) GROUP BY 1
+"""
+
+
 def compact_raw_zone_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Raw-zone readings rewritten as date-partitioned Parquet, read back whole."""
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW)).drop("corrupt")
@@ -206,3 +242,7 @@ def upsert_gauge_table(spark: SparkSession, folder: str) -> DataFrame:
     # A replayed merge of the same readings leaves the table unchanged.
     gauges.upsert_latest(spark, table, later)
     return gauges.read_gauge_table(spark, table).drop("seq")
+
+
+UPSERT_GAUGE_TABLE_SQL = LATEST_GAUGES_SQL
+
