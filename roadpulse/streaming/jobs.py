@@ -27,6 +27,7 @@ from roadpulse.sources.topic import decoded_records
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None):
+    """A stream writer with its checkpoint; without a trigger it processes what is there and stops."""
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True}))
 
@@ -155,7 +156,9 @@ def stream_count_batches(
 
     Records of a partition must arrive in offset order across micro-batches, as
     a topic delivers them. The state per partition is the next batch number and
-    fewer than ``size`` pending offsets.
+    fewer than ``size`` pending offsets. Each call of the state function sees
+    one partition's records of one micro-batch, so bound micro-batches with
+    ``maxOffsetsPerTrigger`` (or ``maxFilesPerTrigger``) on the source.
     """
     batches = messages.select("partition", "offset").groupBy("partition").applyInPandasWithState(
         _cut_batches(size), COUNT_BATCH_OUTPUT, COUNT_BATCH_STATE, "append", GroupStateTimeout.NoTimeout
