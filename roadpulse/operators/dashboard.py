@@ -113,8 +113,7 @@ def vehicles_by_zone(samples: DataFrame, at: Column | None = None) -> DataFrame:
 def zone_share(samples: DataFrame, at: Column | None = None) -> DataFrame:
     """Each zone's percentage of all current vehicles (null when the total is 0)."""
     per_zone = vehicles_by_zone(samples, at)
-    # One row per zone: the window over the whole (tiny) result gives the total.
-    total = F.sum("vehicles").over(Window.partitionBy())
+    total = per_zone.select(F.sum("vehicles")).scalar()
     return per_zone.withColumn("percent", F.try_divide(F.col("vehicles") * 100.0, F.nullif(total, F.lit(0.0))))
 
 
