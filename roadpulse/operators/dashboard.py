@@ -175,28 +175,38 @@ def values_at_instants(samples: DataFrame, metrics: list[str], lookback_seconds:
     series holds its latest sample scraped in [s - (lookback - 1) s, s + 1 s).
     Rather than joining samples to instants on an inequality, each sample is
     expanded into the seconds it is the latest for: from its own second until
-    the second before the next sample's, and at most ``lookback`` seconds. The
-    "next sample" is found with the skew-safe pair scan. Returns
-    (tick, series, value) with NaN (stale) values removed.
+    the second before the next sample's, and at most ``lookback`` seconds.
+
+    The series is carried as one struct key (struct equality matches null
+    labels), so the steps share one partitioning: the next sample comes from a
+    window inside (series, hour) and, for the last sample of an hour, from the
+    first sample of the series' next non-empty hour via a small per-hour
+    summary. Returns (tick, series, value) with NaN (stale) values removed.
     """
     rows = samples.filter(F.col("metric").isin(metrics)).select(
-        *SERIES, "scraped_at", "value", floor_instant_seconds("scraped_at").alias("sec")
+        F.struct(*SERIES).alias("sk"), "scraped_at", "value", floor_instant_seconds("scraped_at").alias("sec")
     )
     # Among samples in the same second the latest wins; keep one row per (series, second).
-    per_second = rows.groupBy(*SERIES, "sec").agg(F.max(F.struct("scraped_at", "value")).alias("last"))
-    bucket = F.floor(F.unix_seconds("sec") / F.lit(3600))
-    pairs = consecutive_pairs(per_second, SERIES, "sec", bucket)
-    next_sec = pairs.select(
-        *[F.col(c).alias(f"_n_{c}") for c in SERIES], F.col("prev").alias("_n_sec"), F.col("cur").alias("next_sec")
+    per_second = (
+        rows.groupBy("sk", "sec")
+        .agg(F.max(F.struct("scraped_at", "value")).alias("last"))
+        .withColumn("_hour", F.floor(F.unix_seconds("sec") / F.lit(3600)))
     )
-    cond = [F.col(c).eqNullSafe(F.col(f"_n_{c}")) for c in SERIES] + [F.col("sec") == F.col("_n_sec")]
-    spans = per_second.join(next_sec, cond, "left").select(
-        *SERIES, "sec", "next_sec", F.col("last.value").alias("value")
+    in_hour = Window.partitionBy("sk", "_hour").orderBy("sec")
+    local = per_second.withColumn("next_sec", F.lead("sec").over(in_hour))
+    firsts = per_second.groupBy("sk", "_hour").agg(F.min("sec").alias("first"))
+    following = firsts.select(
+        "sk", "_hour", F.lead("first").over(Window.partitionBy("sk").orderBy("_hour")).alias("following_first")
     )
-    first = F.unix_seconds("sec")
-    last = F.least(
-        F.coalesce(F.unix_seconds("next_sec") - 1, first + (lookback_seconds - 1)), first + (lookback_seconds - 1)
+    spans = local.join(following, ["sk", "_hour"], "left").select(
+        *[F.col(f"sk.{c}").alias(c) for c in SERIES],
+        "sec",
+        F.coalesce("next_sec", "following_first").alias("next_sec"),
+        F.col("last.value").alias("value"),
     )
+    first = F.unix_seconds("sec")
+    cap = first + (lookback_seconds - 1)
+    last = F.least(F.coalesce(F.unix_seconds("next_sec") - 1, cap), cap)
     expanded = spans.select(*SERIES, "value", F.explode(F.sequence(first, last)).alias("s"))
     instants = samples.select(F.unix_seconds(floor_instant_seconds("scraped_at")).alias("s")).distinct()
     return (
