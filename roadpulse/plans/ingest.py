@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from roadpulse.session import work_dir
 from roadpulse.sources import lake, raw_zone, topic
 from roadpulse.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 TOPIC = "topic_messages"
 RAW = "raw_batches"
 READINGS = "sensor_readings"
@@ -144,9 +147,17 @@ def batch_traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved zone table checked against a recomputation from the raw zone."""
+    """The saved zone table checked against a recomputation from the raw zone.
+
+    Returns the per-zone report and logs an error naming the zones that do not
+    match; ``kpis.require_valid(report)`` turns the report into a failed run.
+    """
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW))
-    return kpis.validate_zone_stats(readings, read_table(spark, folder, SAVED_ZONE_STATS))
+    report = kpis.validate_zone_stats(readings, read_table(spark, folder, SAVED_ZONE_STATS))
+    bad = [r["zone"] for r in report.filter(~F.col("ok")).select("zone").limit(50).collect()]
+    if bad:
+        LOG.error("saved zone table does not match the raw zone for %d zone(s): %s", len(bad), bad)
+    return report
 
 
 def run_checked_kpis(files: DataFrame, out: str) -> DataFrame:
