@@ -270,3 +270,11 @@ def test_raw_files_written_read_back_in_order(spark, sf_small, tmp_path):
     got = sorted((by_file[r["path"]], r["position"], r["vehicleCount"], r["eventTime"]) for r in scanned.collect())
     want = sorted(readings.select("seq", "vehicleCount", "eventTime").collect())
     assert [(g[2], g[3]) for g in got] == [(w["vehicleCount"], w["eventTime"]) for w in want]
+
+
+def test_stale_saved_table_fails_the_check(spark, sf_small):
+    from roadpulse.operators import kpis
+
+    report = ingest.validate_saved_zone_stats(spark, sf_small)
+    with pytest.raises(RuntimeError, match="does not match"):
+        kpis.require_valid(report)
