@@ -202,3 +202,22 @@ def test_scheduled_slots(spark):
     rows = [(i, "S-1", "R-1", "Rue", "Vieux-Port", 1, 50.0, 10.0, t) for i, t in enumerate(times)]
     df = timeseries.timed(frame(spark, rows)).select(timeseries.schedule_slot("ts").alias("slot"))
     assert [r["slot"].strftime("%d %H:%M") for r in df.collect()] == ["01 05:00", "01 05:00", "01 06:00", "02 00:00", "01 05:00"]
+
+
+def test_band_steps_are_inclusive(spark):
+    from roadpulse.operators import dashboard
+
+    values = [0.0, 29.9, 30.0, 49.9, 50.0, 69.9, 70.0, 79.9, 80.0, 84.9, 85.0, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    cols = [dashboard.band(F.col("v"), dashboard.BANDS[m]).alias(m) for m in dashboard.BANDS]
+    got = [tuple(r) for r in df.select(*cols).collect()]
+    vehicles = ["green"] * 4 + ["yellow"] * 4 + ["red"] * 3 + [None]
+    speed = ["red", "red", "yellow", "yellow"] + ["green"] * 7 + [None]
+    occupancy = ["green"] * 4 + ["yellow"] * 2 + ["orange"] * 4 + ["red", None]
+    assert got == list(zip(vehicles, speed, occupancy))
+    status = spark.createDataFrame([(n,) for n in (0, 1, 2, 3, 7)], "n bigint").select(
+        dashboard.band(F.col("n"), dashboard.STATUS_NAMES), dashboard.band(F.col("n"), dashboard.CONGESTED_COUNT_BANDS)
+    )
+    assert [tuple(r) for r in status.collect()] == [
+        ("Fluide", "green"), ("Modéré", "orange"), ("Modéré", "orange"), ("Critique", "red"), ("Critique", "red"),
+    ]
