@@ -26,6 +26,10 @@ _MIX = [np.uint64(int(x) | 1) for x in _rng.integers(2**61, 2**63, 16)]
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Blanks and ASCII punctuation, for comparing words whatever stands around them.
+BLANK_OR_PUNCTUATION = BLANK.copy()
+BLANK_OR_PUNCTUATION[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = True
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -69,9 +73,9 @@ def document_chunks(offsets: np.ndarray, most: int = CHUNK_BYTES) -> Iterator[tu
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and each row's offsets in the list of words."""
-    solid = ~BLANK[data]
+    solid = ~blank[data]
     rows = offsets[:-1][offsets[:-1] < len(data)]
     begin = solid.copy()
     begin[1:] &= ~solid[:-1]
@@ -84,9 +88,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, fold_case: bool = True, blank: np.ndarray = BLANK
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each row's offsets in the list of words."""
-    starts, ends, rows = word_spans(data, offsets)
+    starts, ends, rows = word_spans(data, offsets, blank)
     if not len(starts):
         return np.zeros(0, np.uint64), rows
     sums = np.zeros(len(data) + 1, np.uint64)
