@@ -90,6 +90,7 @@ def resample_gauges(
         timed(readings)
         .filter(F.col("ts") <= end_lit)
         .withColumn("k", k.cast("long"))
+        .filter(F.col("k") <= last_k)
         .groupBy(*labels, "k")
         .agg(_last_row().alias("last"))
     )

@@ -6,6 +6,8 @@ hot road or zone only ever ships one partial row per task across the shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,25 +134,37 @@ def audit_readings(readings: DataFrame) -> DataFrame:
 def validate_zone_stats(readings: DataFrame, saved: DataFrame) -> DataFrame:
     """Saved zone totals against totals recomputed from readings, per zone on either side.
 
-    Zones are matched null-safely; ``ok`` needs both sides and equal totals.
+    ``ok`` needs the zone on both sides and the same total; two totals are also
+    the same when neither has a count.
     """
-    raw = readings.groupBy("zone").agg(F.sum("vehicleCount").cast("bigint").alias("raw_vehicles"))
-    kept = saved.select(F.col("zone").alias("saved_zone"), F.col("total_vehicles").alias("saved_vehicles"))
+    raw = readings.groupBy("zone").agg(F.sum("vehicleCount").cast("bigint").alias("raw_vehicles")).withColumn("in_raw", F.lit(True))
+    kept = saved.select(
+        F.col("zone").alias("saved_zone"), F.col("total_vehicles").alias("saved_vehicles"), F.lit(True).alias("in_saved")
+    )
     joined = raw.join(kept, raw["zone"].eqNullSafe(kept["saved_zone"]), "full_outer")
-    both = joined["zone"].isNotNull() | joined["raw_vehicles"].isNotNull()
+    found = F.col("in_raw").isNotNull() & F.col("in_saved").isNotNull()
     return joined.select(
-        F.when(both, F.col("zone")).otherwise(F.col("saved_zone")).alias("zone"),
+        F.when(F.col("in_raw"), F.col("zone")).otherwise(F.col("saved_zone")).alias("zone"),
         "raw_vehicles",
         "saved_vehicles",
-        F.coalesce(F.col("raw_vehicles") == F.col("saved_vehicles"), F.lit(False)).alias("ok"),
+        (found & F.col("raw_vehicles").eqNullSafe(F.col("saved_vehicles"))).alias("ok"),
     )
 
 
+def mismatch_text(report: DataFrame, named: int = 20) -> str | None:
+    """How many zones of a validation report are not ok, with the first names; None when all are."""
+    bad = report.filter(~F.col("ok"))
+    count = bad.count()
+    if not count:
+        return None
+    names = [row["zone"] for row in bad.orderBy("zone").select("zone").limit(named).collect()]
+    return f"{count} zone(s), {'among them' if count > named else 'namely'} {names}"
+
+
 def require_valid(report: DataFrame) -> None:
     """Raise when any zone of a validation report is not ok."""
-    bad = report.filter(~F.col("ok")).limit(20).collect()
-    if bad:
-        raise RuntimeError(f"saved zone table does not match the raw zone: {[r['zone'] for r in bad]}")
+    if found := mismatch_text(report):
+        raise RuntimeError(f"saved zone table does not match the raw zone: {found}")
 
 
 def zone_partials(readings: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -181,37 +195,40 @@ def totals_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _stored(spark, path: str, schema: str) -> DataFrame:
+    """The rows under ``path``, none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+SUMS_SCHEMA = (
+    "zone string, readings bigint, vehicles bigint, vehicles_n bigint, occupancy_sum double, occupancy_n bigint, run string"
+)
+
+
 def update_zone_totals(spark, store: str, files: DataFrame) -> None:
     """Fold raw files not seen before into the zone totals kept at ``store``.
 
-    ``store/partials`` holds one row of partial sums per (file, zone); it is
-    only ever appended to, and a file whose path is already there is skipped,
-    so a rerun is a no-op and an interrupted run leaves nothing half-written
-    (an append commits all its files or none). ``store/totals`` is the merged
-    zone table, rewritten from the partials after each update; it can always be
-    rebuilt from them.
+    An update reads only new files. It appends one row of sums per zone, then
+    the paths it has read, then its own name to the list of finished runs. Rows
+    of a run that is not on that list do not count, so an update that breaks
+    off at any point is done again in full by the next one.
     """
     from roadpulse.sources import raw_zone
 
-    partials_path, totals_path = f"{store}/partials", f"{store}/totals"
-    try:
-        done = spark.read.parquet(partials_path).select("path").distinct()
-    except AnalysisException:
-        done = spark.createDataFrame([], "path string")
+    run = uuid.uuid4().hex
+    finished = _stored(spark, f"{store}/runs", "run string")
+    done = _stored(spark, f"{store}/paths", "path string, run string").join(F.broadcast(finished), "run", "left_semi")
     new_files = raw_zone.json_files(files).join(done, "path", "left_anti")
-    # Partial sums are a few rows per file; keep them so the files are decoded once.
-    partials = zone_partials(raw_zone.raw_readings(new_files), by=["path"]).persist()
-    # Files without readings still get a row (no zone, zero counts) so they count as processed.
-    empty = new_files.select("path").join(partials.select("path"), "path", "left_anti").select(
-        "path",
-        F.lit(None).cast("string").alias("zone"),
-        *[F.lit(0).cast(partials.schema[c].dataType).alias(c) for c in partials.columns[2:]],
-    )
-    partials.unionByName(empty).write.mode("append").parquet(partials_path)
-    partials.unpersist()
-    totals_from_partials(spark.read.parquet(partials_path)).write.mode("overwrite").parquet(totals_path)
+    sums = zone_partials(raw_zone.raw_readings(new_files))
+    sums.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{store}/sums")
+    new_files.select("path", F.lit(run).alias("run")).write.mode("append").parquet(f"{store}/paths")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{store}/runs")
 
 
 def read_zone_totals(spark, store: str) -> DataFrame:
     """Zone totals from a store kept by ``update_zone_totals``."""
-    return spark.read.parquet(f"{store}/totals")
+    finished = _stored(spark, f"{store}/runs", "run string")
+    return totals_from_partials(_stored(spark, f"{store}/sums", SUMS_SCHEMA).join(F.broadcast(finished), "run", "left_semi"))

@@ -6,7 +6,7 @@ equi-joins, and fitting is distributed by MLlib.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.predicates import is_congested
 from roadpulse.operators.timeseries import hourly_road_volume, timed
+from roadpulse.schema import WIRE_FIELDS
 
 
-def congestion_features(readings: DataFrame) -> DataFrame:
-    """Readings with a usable count and time: count, hour of day, labels and the congested label."""
+def congestion_features(readings: DataFrame, test_percent: int = 20) -> DataFrame:
+    """Distinct feature rows with their number of readings, the congested label and the part they belong to.
+
+    The part depends on a hash of the wire fields, so a redelivered copy never
+    falls in the other one.
+    """
     return (
         timed(readings)
         .filter(F.col("vehicleCount").isNotNull())
@@ -29,7 +34,10 @@ def congestion_features(readings: DataFrame) -> DataFrame:
             F.coalesce(F.nullif(F.trim(F.lower("zone")), F.lit("")), F.lit("(none)")).alias("zone_key"),
             F.coalesce(F.nullif(F.trim(F.lower("roadType")), F.lit("")), F.lit("(none)")).alias("type_key"),
             is_congested().cast("double").alias("label"),
+            (F.pmod(F.xxhash64(*WIRE_FIELDS), F.lit(100)) < test_percent).alias("test"),
         )
+        .groupBy("vehicles", "hour", "zone_key", "type_key", "label", "test")
+        .agg(F.count(F.lit(1)).cast("double").alias("readings"))
     )
 
 
@@ -37,34 +45,41 @@ def congestion_pipeline() -> Pipeline:
     """Logistic regression on count, hour of day (one-hot) and one-hot zone and road type."""
     zone = StringIndexer(inputCol="zone_key", outputCol="zone_ix", handleInvalid="keep")
     road_type = StringIndexer(inputCol="type_key", outputCol="type_ix", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["zone_ix", "type_ix", "hour"], outputCols=["zone_vec", "type_vec", "hour_vec"])
+    onehot = OneHotEncoder(
+        inputCols=["zone_ix", "type_ix", "hour"], outputCols=["zone_vec", "type_vec", "hour_vec"], handleInvalid="keep"
+    )
     features = VectorAssembler(inputCols=["vehicles", "zone_vec", "type_vec", "hour_vec"], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="readings", maxIter=25, regParam=0.001)
     return Pipeline(stages=[zone, road_type, onehot, features, model])
 
 
-def congestion_classifier(readings: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Fit the classifier on a random split and report held-out quality in one row.
+def fit_congestion_model(features: DataFrame) -> PipelineModel:
+    """The pipeline fitted on the training part; ``model.transform(features)`` predicts, ``model.save(path)`` keeps it."""
+    # The optimiser passes over the distinct rows many times: keep them until it is done.
+    train = features.filter(~F.col("test")).persist()
+    model = congestion_pipeline().fit(train)
+    train.unpersist()
+    return model
+
+
+def congestion_classifier(readings: DataFrame, test_percent: int = 20) -> DataFrame:
+    """Fit the classifier and report its quality on the held-out part in one row.
 
     Columns: rows_train, rows_test, auc, accuracy and the accuracy of always
     predicting the majority class, for comparison.
     """
-    data = congestion_features(readings)
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed)
-    # The optimiser passes over the training rows many times: keep them materialised.
-    train = train.persist()
-    model = congestion_pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    features = congestion_features(readings, test_percent)
+    scored = fit_congestion_model(features).transform(features.filter("test"))
+    auc = BinaryClassificationEvaluator(labelCol="label", weightCol="readings", metricName="areaUnderROC").evaluate(scored)
+    rows = F.sum("readings")
     stats = scored.agg(
-        F.count(F.lit(1)).alias("rows_test"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("congested_share"),
+        rows.cast("bigint").alias("rows_test"),
+        (F.sum(F.when(F.col("prediction") == F.col("label"), F.col("readings")).otherwise(0)) / rows).alias("accuracy"),
+        (F.sum(F.col("label") * F.col("readings")) / rows).alias("congested_share"),
     )
-    rows_train = train.count()
-    train.unpersist()
+    rows_train = features.filter(~F.col("test")).agg(rows).first()[0] or 0
     return stats.select(
-        F.lit(rows_train).cast("bigint").alias("rows_train"),
+        F.lit(int(rows_train)).cast("bigint").alias("rows_train"),
         "rows_test",
         F.lit(auc).alias("auc"),
         "accuracy",

@@ -15,7 +15,7 @@ from roadpulse.operators.timeseries import with_event_ts
 from roadpulse.plans.readings import LATEST_GAUGES_SQL, ZONE_STATS_SQL
 from roadpulse.plans.sql_snippets import EVENT_TS
 from roadpulse.schema import WIRE_FIELDS
-from roadpulse.session import work_dir
+from roadpulse.session import checkpoint_root, work_dir
 from roadpulse.sources import lake, raw_zone, topic
 from roadpulse.sources.tables import read_table
 
@@ -36,8 +36,8 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Readings encoded as keyed topic records, stored so that a key stays in one partition."""
     records = topic.encode_messages(read_table(spark, folder, READINGS))
     out = work_dir(spark, "encoded_records")
-    topic.write_keyed(records, out, partitions=spark.sparkContext.defaultParallelism)
-    return spark.read.parquet(out)
+    topic.write_keyed(records, out, partitions=8)
+    return spark.read.parquet(out).select(*records.columns)
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +130,13 @@ def run_batch_kpis(files: DataFrame, out: str) -> DataFrame:
     ``zone_stats`` (replaced on every run). The readings' schema and first
     rows are printed. Returns the saved zone table read back.
     """
-    readings = raw_zone.raw_readings(files).persist()
     raw_zone.unreadable_files(files).write.mode("overwrite").parquet(f"{out}/unreadable_files")
+    return run_reading_kpis(raw_zone.raw_readings(files), out)
+
+
+def run_reading_kpis(readings: DataFrame, out: str) -> DataFrame:
+    """The batch KPIs over readings, such as those a landing job wrote (``raw_zone.read_landed_readings``)."""
+    readings = readings.persist()
     readings.printSchema()
     readings.show(5, truncate=False)
     kpis.road_speed_stats(readings).write.mode("overwrite").parquet(f"{out}/road_speed")
@@ -141,9 +146,12 @@ def run_batch_kpis(files: DataFrame, out: str) -> DataFrame:
     return saved
 
 
-def batch_traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch job: raw zone to road speeds, zone totals and the congestion listing; returns the saved zone table."""
-    return run_batch_kpis(read_table(spark, folder, RAW), work_dir(spark, "batch_kpis"))
+def batch_traffic_kpis(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The batch job: raw zone to road speeds, zone totals and the congestion listing; returns the saved zone table.
+
+    Tables under ``out`` are replaced; by default they go to a new folder.
+    """
+    return run_batch_kpis(read_table(spark, folder, RAW), out or work_dir(spark, "batch_kpis"))
 
 
 def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +162,11 @@ def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW))
     report = kpis.validate_zone_stats(readings, read_table(spark, folder, SAVED_ZONE_STATS))
-    bad = [r["zone"] for r in report.filter(~F.col("ok")).select("zone").limit(50).collect()]
-    if bad:
-        LOG.error("saved zone table does not match the raw zone for %d zone(s): %s", len(bad), bad)
+    # One row per zone, saved so that logging and returning it do not recompute the totals.
+    checkpoint_root(spark)
+    report = report.checkpoint()
+    if found := kpis.mismatch_text(report):
+        LOG.error("saved zone table does not match the raw zone: %s", found)
     return report
 
 
@@ -186,9 +196,12 @@ def run_checked_kpis(files: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema)
 
 
-def kpi_run_with_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Scheduled run: save zone stats from the raw zone, verify the saved table, report; fails on mismatch."""
-    return run_checked_kpis(read_table(spark, folder, RAW), work_dir(spark, "scheduled_run"))
+def kpi_run_with_checks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scheduled run: save zone stats from the raw zone, verify the saved table, report; fails on mismatch.
+
+    The table under ``out`` is replaced; by default it goes to a new folder.
+    """
+    return run_checked_kpis(read_table(spark, folder, RAW), out or work_dir(spark, "scheduled_run"))
 
 
 def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,10 +216,10 @@ def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.read_zone_totals(spark, store)
 
 
-def write_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the saved zone table with current zone totals and return it as saved."""
+def write_zone_stats(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Replace the saved zone table at ``table`` (by default a new one) with current zone totals and return it as saved."""
     stats = kpis.zone_stats(read_table(spark, folder, READINGS))
-    return lake.overwrite_parquet(stats, work_dir(spark, "traffic_zone_stats"))
+    return lake.overwrite_parquet(stats, table or work_dir(spark, "traffic_zone_stats"))
 
 
 WRITE_ZONE_STATS_SQL = ZONE_STATS_SQL

@@ -71,14 +71,6 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-RAW_FILES_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampNTZType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("content", T.StringType()),
-    ]
-)
 
 SAMPLES_SCHEMA = T.StructType(
     [
@@ -92,11 +84,3 @@ SAMPLES_SCHEMA = T.StructType(
         T.StructField("value", T.DoubleType()),
     ]
 )
-
-ZONE_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("zone", T.StringType()),
-        T.StructField("total_vehicles", T.LongType()),
-        T.StructField("avg_occupancy", T.DoubleType()),
-    ]
-)

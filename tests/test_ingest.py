@@ -105,7 +105,7 @@ def test_count_batches_and_names(spark, sf_small):
 def test_scan_raw_zone(spark, sf_small):
     got = collections.Counter()
     for r in ingest.scan_raw_zone(spark, sf_small).collect():
-        got[(r["path"], r["position"], r["vehicleCount"], r["zone"], r["corrupt"])] += 1
+        got[(r["path"], r["position"], *(norm(r[f]) for f in FIELDS), r["corrupt"])] += 1
     expected = collections.Counter()
     for f in table(sf_small, "raw_batches"):
         if f["path"].endswith(".tmp"):
@@ -113,11 +113,11 @@ def test_scan_raw_zone(spark, sf_small):
         arr = parse_array(f["content"])
         if arr is None:
             if f["content"].strip():
-                expected[(f["path"], None, None, None, True)] += 1
+                expected[(f["path"], None, *[None] * len(FIELDS), True)] += 1
             continue
         for i, e in enumerate(arr):
             fields, wrong, _, _ = decode_obj(e)
-            expected[(f["path"], i, fields["vehicleCount"], fields["zone"], wrong)] += 1
+            expected[(f["path"], i, *(norm(fields[name]) for name in FIELDS), wrong)] += 1
     assert got == expected
 
 
@@ -212,8 +212,10 @@ def test_lake_writes_round_trip(spark, sf_small):
     assert got == dict(per_day)
     compacted = ingest.compact_raw_zone_by_date(spark, sf_small)
     scanned = ingest.raw_zone_readings(spark, sf_small)
-    assert compacted.count() == scanned.count()
-    assert compacted.select("path", "position").distinct().count() == scanned.count()
+    want = {(r["path"], r["position"], *(r[f] for f in FIELDS), event_ts(r["eventTime"])) for r in scanned.collect()}
+    rows = compacted.collect()
+    assert {(r["path"], r["position"], *(r[f] for f in FIELDS), r["ts"]) for r in rows} == want and len(rows) == len(want)
+    assert all(r["dt"] == (r["ts"].date() if r["ts"] else None) for r in rows)
 
 
 def test_write_raw_batches_round_trip(spark, sf_small):
@@ -261,7 +263,7 @@ def test_raw_files_written_read_back_in_order(spark, sf_small, tmp_path):
     readings = spark.read.parquet(f"{sf_small}/sensor_readings.parquet")
     batches = lake.batches_of_ten(readings)
     lake.write_one_file_per_row(batches, "content", str(tmp_path / "raw"), "batch_id")
-    files = raw_zone.read_raw_files(spark, str(tmp_path / "raw"), glob="*.txt")
+    files = raw_zone.read_raw_files(spark, str(tmp_path / "raw"), glob="*.json")
     assert files.count() == batches.count()
     scanned = raw_zone.scan_raw_zone(files)
     assert scanned.filter("corrupt").count() == 0

@@ -8,7 +8,7 @@ import re
 
 TEXT = ["sensorId", "roadId", "roadType", "zone", "eventTime"]
 FIELDS = ["sensorId", "roadId", "roadType", "zone", "vehicleCount", "averageSpeed", "occupancyRate", "eventTime"]
-TIME_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?$")
+TIME_RE = re.compile(r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?\Z")
 
 
 def decode_obj(obj: dict) -> tuple[dict, bool, bool, bool]:
