@@ -32,7 +32,7 @@ def with_importance(docs: DataFrame, ratios: list[float], seed: int = 0) -> Data
     """Add ``log_weight`` and ``sample_key``: the log weight plus Gumbel noise fixed by seed, doc_id and text."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return (
-        docs.withColumn("_words", ngram_ratio.words_of(F.col("text")))
+        ngram_ratio.with_words(docs)
         .withColumn("log_weight", ngram_ratio.log_ratio_sum(F.col("_words"), ratios))
         .drop("_words")
         .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform)))

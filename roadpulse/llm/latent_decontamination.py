@@ -28,6 +28,7 @@ STEP = 16
 LEAST_COSINE = 0.4
 LEAST_IN_ORDER = 0.7
 LEAST_WITH_ANSWER = 0.5
+SHORTEST_ANSWER = 5
 LEAKS_SCHEMA = "doc_id long, item_id long, cosine double, in_order double, answer_found boolean"
 
 
@@ -179,8 +180,8 @@ def words_in_order(passage: np.ndarray, region: np.ndarray) -> int:
 
 
 def holds(region: np.ndarray, answer: np.ndarray) -> bool:
-    """Whether the answer's words stand in the region one after another."""
-    if not len(answer) or len(answer) > len(region):
+    """Whether the answer's words stand in the region one after another; a few words alone prove nothing."""
+    if len(answer) < SHORTEST_ANSWER or len(answer) > len(region):
         return False
     starts = np.flatnonzero(region[: len(region) - len(answer) + 1] == answer[0])
     return any(np.array_equal(region[i : i + len(answer)], answer) for i in starts)

@@ -24,6 +24,16 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(F.translate(text, "\t\n\x0b\f\r", "     "), " "), ""), F.array().cast("array<string>"))
 
 
+def with_words(docs: DataFrame) -> DataFrame:
+    """Add ``_words``, the words of ``text``, split once for each row.
+
+    The condition always holds. As the optimiser can't know that it gives the
+    same value twice, it neither copies the split into every expression over
+    the words nor moves filters on them below it.
+    """
+    return docs.withColumn("_words", F.when(F.monotonically_increasing_id() >= 0, words_of(F.col("text"))))
+
+
 def ngram_buckets(words: Column, buckets: int = BUCKETS) -> Column:
     """Bucket of every word and of every word with its successor (the last one with the end of the text)."""
     single = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(buckets)).cast("int"))
@@ -49,8 +59,8 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     """
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
     counts = (
-        marked.select("trusted", words_of(F.col("text")).alias("words"))
-        .select("trusted", F.explode(ngram_buckets(F.col("words"), buckets)).alias("bucket"))
+        with_words(marked)
+        .select("trusted", F.explode(ngram_buckets(F.col("_words"), buckets)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
         .collect()

@@ -53,7 +53,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, " \t\x0b\f\r", "") != "")
     return (
-        docs.withColumn("_words", ngram_ratio.words_of(F.col("text")))
+        ngram_ratio.with_words(docs)
         .withColumn("_lines", lines)
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"))

@@ -121,13 +121,13 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     names = [row["_group"] for row in large]
     sizes = [row["size"] for row in large] + list(rest.values())
     bins = pack_into(sizes, shards)
-    placed_groups = spark.createDataFrame(list(zip(names, bins[: len(names)], strict=True)), "_group string, group_shard int")
+    placed_groups = spark.createDataFrame(list(zip(names, bins[: len(names)], strict=True)), "_group string, _group_shard int")
     by_block = [0] * BLOCKS
     for name, bin_ in zip(rest, bins[len(names) :], strict=True):
         by_block[name] = bin_
     block_shard = F.get(F.split(F.lit(",".join(map(str, by_block))), ",").cast("array<int>"), block)
     placed = sized.join(F.broadcast(placed_groups), "_group", "left").withColumn(
-        "shard", F.coalesce("group_shard", block_shard)
+        "shard", F.coalesce("_group_shard", block_shard)
     )
     # Slots are numbered inside buckets of bounded size; the counts of earlier buckets give each one's first slot.
     placed = placed.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "_group"), F.lit(rows // SLOT_ROWS + 1)))

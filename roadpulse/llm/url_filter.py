@@ -62,9 +62,9 @@ def _bits(url: Column) -> list[Column]:
 
 
 def bloom_blocks(listed: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
-    """The filter as a table of at most ``blocks`` rows of 256 bits, from a frame with a column ``url_key``."""
-    marked = listed.select(_block(F.col("url_key"), blocks).alias("block"), *(b.alias(f"w{i}") for i, b in enumerate(_bits(F.col("url_key")))))
-    return marked.groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(4)))
+    """The filter as a table of at most ``blocks`` rows of 256 bits, from a frame with a column ``_url_key``."""
+    marked = listed.select(_block(F.col("_url_key"), blocks).alias("_block"), *(b.alias(f"_bits{i}") for i, b in enumerate(_bits(F.col("_url_key")))))
+    return marked.groupBy("_block").agg(*(F.bit_or(f"_bits{i}").alias(f"_bits{i}") for i in range(4)))
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
@@ -75,17 +75,17 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str]
     all others allowed. A null URL or one without ``://`` has empty parts and is
     allowed. Columns of the input named like an added one are replaced.
     """
-    keys = listed.select(canonical_url(F.col("url")).alias("url_key")).where("url_key <> ''").distinct()
+    keys = listed.select(canonical_url(F.col("url")).alias("_url_key")).where("_url_key <> ''").distinct()
     parted = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    parted = parted.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("url_key", canonical_url(F.col("url")))
-    blocks = bloom_blocks(keys).withColumnRenamed("block", "_block")
-    tested = parted.withColumn("_block", _block(F.col("url_key"), FILTER_BLOCKS)).join(F.broadcast(blocks), "_block", "left")
+    parted = parted.withColumn("rule", rule).withColumn("verdict", verdict).withColumn("_url_key", canonical_url(F.col("url")))
+    blocks = bloom_blocks(keys)
+    tested = parted.withColumn("_block", _block(F.col("_url_key"), FILTER_BLOCKS)).join(F.broadcast(blocks), "_block", "left")
     passes = F.lit(True)
-    for i, bits in enumerate(_bits(F.col("url_key"))):
-        passes = passes & (F.col(f"w{i}").bitwiseAND(bits) == bits)
+    for i, bits in enumerate(_bits(F.col("_url_key"))):
+        passes = passes & (F.col(f"_bits{i}").bitwiseAND(bits) == bits)
     possible = F.col("verdict").isNull() & F.coalesce(passes, F.lit(False))
     columns = [*(c for c in pages.columns if c not in ("host", "path", "rule", "verdict")), "host", "path", "rule"]
     sure = tested.where(~possible).select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-    checked = tested.where(possible).drop("verdict").join(keys.withColumn("verdict", F.lit("block")), "url_key", "left")
+    checked = tested.where(possible).drop("verdict").join(keys.withColumn("verdict", F.lit("block")), "_url_key", "left")
     return sure.unionByName(checked.select(*columns, F.coalesce("verdict", F.lit("allow")).alias("verdict")))
