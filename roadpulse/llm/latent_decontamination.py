@@ -26,6 +26,8 @@ PASSAGES_AT_ONCE = 2_000
 RANK = 256
 STEP = 16
 LEAST_COSINE = 0.4
+LEAST_WEIGHT_SHARE = 0.3
+LEAST_LENGTH_SHARE = 0.4
 LEAST_IN_ORDER = 0.7
 LEAST_WITH_ANSWER = 0.5
 SHORTEST_ANSWER = 5
@@ -114,6 +116,8 @@ class PassageIndex:
     weights: np.ndarray
     space: np.ndarray
     latent: np.ndarray
+    least_weight: float
+    reach: np.ndarray
 
     def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
         """Row, item, best cosine, share of the passage found in order and answer check of every confirmed leak."""
@@ -133,7 +137,8 @@ class PassageIndex:
             windows = np.concatenate([step, step + 1])
             window, place = np.unique(windows, return_inverse=True)
             both = np.concatenate([number, number])
-            several = np.bincount(place)[place] > 1
+            # A window that covers a passage holds much of the weight of its words; most windows hold little of any.
+            several = np.bincount(place, self.weights[both])[place] >= self.least_weight
             if not several.any():
                 continue
             window, place = np.unique(windows[several], return_inverse=True)
@@ -145,9 +150,10 @@ class PassageIndex:
                 end = bounds[k + 4096] if k + 4096 < len(window) else len(order)
                 used = both[order[few[0] : end]]
                 folded = np.add.reduceat(self.weights[used][:, None] * self.space[used], few - few[0])
-                folded /= np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
-                cosine = folded @ self.latent.T
-                hits = np.argwhere(cosine >= LEAST_COSINE)
+                along = folded @ self.latent.T
+                cosine = along / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
+                # Near in direction, and with a good part of the passage's own length.
+                hits = np.argwhere((cosine >= LEAST_COSINE) & (along >= self.reach))
                 yield from self._confirmed(hits, cosine, window[k : k + 4096], steps, rows, words, first)
 
     def _confirmed(self, hits, cosine, window, steps, rows, words, first) -> Iterator[tuple[int, int, float, float, bool]]:
@@ -224,14 +230,17 @@ def _passage_index(spark: SparkSession, docs: DataFrame, passages: list[tuple[in
         weights[numbered[i][0]] = 0.1
     weights = weights.astype(np.float32)
     vectors = [(n, weights[n] * count.astype(np.float32)) for n, count in numbered]
-    vectors = [(n, v / max(np.linalg.norm(v), 1e-9)) for n, v in vectors]
+    norms = np.array([np.linalg.norm(v) for _, v in vectors])
+    reach = LEAST_LENGTH_SHARE * norms * np.minimum(1, 2 * STEP / np.array([len(w) for w in words]))
+    vectors = [(n, v / max(norm, 1e-9)) for (n, v), norm in zip(vectors, norms, strict=True)]
     space = latent_space(spark, vectors, len(weights))
     latent = np.stack([v @ space[n] for n, v in vectors])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    inside = [weights[n] @ count * min(1.0, 2 * STEP / len(w)) for (n, count), w in zip(numbered, words, strict=True)]
     answers, rows = _hashed_words(pa.array([answer_of(text) for _, text in passages]))
     return PassageIndex(
         [item for item, _ in passages], words, [answers[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)],
-        vocabulary, weights, space, latent,
+        vocabulary, weights, space, latent, LEAST_WEIGHT_SHARE * min(inside), reach.astype(np.float32),
     )
 
 
