@@ -2,11 +2,12 @@
 
 Two sets can only be similar enough if they share an n-gram among the first few
 of each, in an order that puts rare n-grams first. Only those prefixes are
-joined. Lengths, places in the prefix and counts per hash range rule out most
-candidates; each remaining pair is verified once on whole sets.
+joined. Lengths, places in the prefix and a profile of each set (its n-grams
+counted per hash range, the suffix filter) rule out most candidates; each
+remaining pair is verified once on whole sets.
 
 Large groups of near copies would make very many pairs. Every prefix n-gram
-therefore first links its documents to one of them, and further pairs are only
+therefore first links its documents to a few of them, and further pairs are only
 made between documents that are still in different components. Components come
 out the same as from all pairs.
 """
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
@@ -26,7 +27,10 @@ from roadpulse.llm.words import document_chunks, mix, shingle_hashes, text_bytes
 from roadpulse.sources.tables import read_table
 
 FREQUENCY_BITS = 18
-RANGES = 8
+RANGE_BITS = 7
+GROUP_ROWS = 1024
+ORDER_TURN = 0x5DEECE66D1234567
+PAIRS_AT_ONCE = 1 << 18
 CANDIDATE_BITS = 24
 ID_SPREAD = 7_529_536_543
 
@@ -47,26 +51,27 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (null without words) and counts of n-grams per hash range."""
+    """doc_id, n_shingles, set_key (null without words) and profile: n-grams per hash range, up to 255 in each."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, ranges = [], [], []
+            sizes, keys, profiles = [], [], []
             for s in _shingle_sets(batch["text"], width):
                 sizes.append(len(s))
                 keys.append(_set_key(s) if len(s) else None)
-                ranges.append(np.bincount((s >> np.uint64(61)).astype(np.int64), minlength=RANGES).astype(np.int32))
+                counts = np.bincount((s >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)
+                profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_key": pa.array(keys, pa.int64()),
-                    "ranges": pa.array(ranges, pa.list_(pa.int32())),
+                    "profile": pa.array(profiles, pa.binary()),
                 }
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key long, ranges array<int>"
+        describe, "doc_id long, n_shingles long, set_key long, profile binary"
     )
 
 
@@ -115,9 +120,21 @@ def prefix_postings(docs: DataFrame, width: int, percent: int, frequencies: np.n
     return docs.select("text").mapInArrow(post, "token long, set_key long, size int, place int")
 
 
-def _least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
+def _least_overlap(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """Smallest intersection at which two sets of these sizes are similar enough."""
-    return F.ceil(percent * (size_a + size_b) / (100 + percent))
+    return -(-percent * (size_a.astype(np.int64) + size_b) // (100 + percent))
+
+
+def _profiles(column: pa.Array) -> np.ndarray:
+    joined = b"".join(column.to_pylist())
+    return np.frombuffer(joined, np.uint8).reshape(-1, 1 << RANGE_BITS)
+
+
+def _within_reach(size_a, size_b, profile_a, profile_b, percent: int) -> np.ndarray:
+    """Pairs not ruled out by length, nor by the n-grams that differing profiles show not to be shared."""
+    least = _least_overlap(size_a, size_b, percent)
+    apart = np.abs(profile_a.astype(np.int16) - profile_b).sum(1)
+    return (np.minimum(size_a, size_b) >= least) & (apart <= size_a + size_b - 2 * least)
 
 
 def _candidate_bitmap(nodes: DataFrame) -> np.ndarray:
@@ -156,18 +173,19 @@ def verified_links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: i
     """Those of the distinct pairs (a, b) of set_keys whose sets are similar enough."""
 
     def side(name: str) -> DataFrame:
-        return nodes.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("ranges").alias(f"r_{name}"))
-
-    least = _least_overlap(F.col("n_a"), F.col("n_b"), percent)
-    # Counts per hash range bound the number of n-grams that the sets do not share.
-    apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    possible = (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where((F.least("n_a", "n_b") >= least) & (apart <= F.col("n_a") + F.col("n_b") - 2 * least))
-        .select("a", "b", least.alias("least"))
-    )
-    possible = checkpointed(possible)
+        return nodes.select(
+            F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("profile").alias(f"profile_{name}")
+        )
+
+    def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch[f"n_{x}"].to_numpy() for x in "ab"]
+            near = _within_reach(*sizes, *(_profiles(batch[f"profile_{x}"]) for x in "ab"), percent)
+            least = pa.array(_least_overlap(*sizes, percent))
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "least": least}).filter(pa.array(near))
+
+    described = pairs.join(side("a"), "a").join(side("b"), "b")
+    possible = checkpointed(described.mapInArrow(reachable, "a long, b long, least long"))
     wanted = possible.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     sets = candidate_sets(docs, nodes.join(wanted, "set_key", "left_semi"), width).dropDuplicates(["set_key"])
     first = possible.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -175,6 +193,80 @@ def verified_links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: i
     return both.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("least")).select("a", "b")
 
 
+def _group_pairs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of both members of all pairs inside consecutive groups, some pairs at a time."""
+    ends = np.repeat(np.cumsum(lengths), lengths)
+    following = ends - np.arange(len(ends)) - 1
+    done = np.concatenate([[0], np.cumsum(following)])
+    first = 0
+    while first < len(following):
+        last = max(int(np.searchsorted(done, done[first] + PAIRS_AT_ONCE, "right")) - 1, first + 1)
+        count = following[first:last]
+        left = np.repeat(np.arange(first, last), count)
+        yield left, left + 1 + np.arange(len(left)) - np.repeat(done[first:last] - done[first], count)
+        first = last
+
+
+def pairs_across(shared: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
+
+    The documents of one n-gram are compared inside a task. A group of more than
+    ``GROUP_ROWS`` is dealt into parts, and each two parts meet in a task of
+    their own, so no task holds a large group.
+    """
+    labelled = shared.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")
+    )
+    groups = labelled.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parts = F.floor((F.col("n") - 1) / GROUP_ROWS).cast("int") + 1
+    open_ = (
+        labelled.join(groups.where("low < high").select("token", parts.alias("parts")), "token")
+        .join(nodes.select("set_key", "profile"), "set_key")
+        .withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            "token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+            "part", "set_key", "component", "size", "place", "profile",
+        )
+    )
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        token, low, high, part, key, component, size, place = (table[i].to_numpy() for i in range(8))
+        profile = _profiles(table["profile"])
+        changes = np.flatnonzero((np.diff(token) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        found = []
+        for a, b in _group_pairs(np.diff(np.concatenate([[0], changes, [len(token)]]))):
+            least = _least_overlap(size[a], size[b], percent)
+            # Before the common n-gram at most the shorter part is shared, from it on at most the shorter rest.
+            most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
+            near = (component[a] != component[b]) & (most >= least) & ((low[a] == high[a]) | (part[a] != part[b]))
+            a, b = a[near], b[near]
+            near = _within_reach(size[a], size[b], profile[a], profile[b], percent)
+            found.append(np.stack([np.minimum(key[a[near]], key[b[near]]), np.maximum(key[a[near]], key[b[near]])], 1))
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            # The last group may go on in the next batch.
+            same = np.ones(len(table), bool)
+            for name in ("token", "low", "high"):
+                values = table[name].to_numpy()
+                same &= values == values[-1]
+            cut = len(table) - int(same.sum())
+            if cut:
+                yield compare(table.slice(0, cut))
+            rest = table.slice(cut)
+        if rest is not None:
+            yield compare(rest)
+
+    keys = ["token", "low", "high"]
+    return open_.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -185,33 +277,24 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     described = checkpointed(document_sets(docs, width))
     nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("ranges").alias("ranges")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
     )
     postings = prefix_postings(docs, width, percent, shingle_frequencies(docs, width))
-    hubs = postings.groupBy("token").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last")).where("hub < last")
-    shared = checkpointed(postings.join(hubs.drop("last"), "token").distinct())
-    stars = shared.where("set_key <> hub").select(F.col("hub").alias("a"), F.col("set_key").alias("b")).distinct()
+    # Least and greatest keys in two unrelated orders: up to four documents that the others of an n-gram are compared with.
+    turned = F.col("set_key").bitwiseXOR(F.lit(ORDER_TURN))
+    ends = [F.min("set_key"), F.max("set_key"), *(f(turned).bitwiseXOR(F.lit(ORDER_TURN)) for f in (F.min, F.max))]
+    hubs = postings.groupBy("token").agg(F.array_distinct(F.array(*ends)).alias("hubs")).where(F.size("hubs") > 1)
+    shared = checkpointed(postings.join(hubs, "token").distinct())
+    stars = (
+        shared.select("set_key", F.explode("hubs").alias("hub"))
+        .where("set_key <> hub")
+        .select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
+        .distinct()
+    )
     links = checkpointed(verified_links(docs, stars, nodes, width, percent))
 
     found = connected_components(links)
-    labelled = shared.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
-    split = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = labelled.join(split.select("token"), "token")
-    a, b = (open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("set_key", "size", "place", "component"))) for s in "ab")
-    least = _least_overlap(F.col("size_a"), F.col("size_b"), percent)
-    # Before the common n-gram at most the shorter part is shared, after it at most the shorter rest.
-    most = F.least("place_a", "place_b") + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    across = (
-        a.join(b, "token")
-        .where("component_a < component_b")
-        .where((F.least("size_a", "size_b") >= least) & (most >= least))
-        .select(F.least("set_key_a", "set_key_b").alias("a"), F.greatest("set_key_a", "set_key_b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    across = checkpointed(across)
+    across = checkpointed(pairs_across(shared, found, nodes, percent).join(stars, ["a", "b"], "left_anti"))
     if not across.isEmpty():
         more = checkpointed(verified_links(docs, across, nodes, width, percent))
         if not more.isEmpty():
