@@ -9,16 +9,18 @@ strongest window, so one insult in a long text counts as much as in a short one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from roadpulse.llm.words import BLANK, text_bytes
+from roadpulse.llm.words import BLANK, document_chunks, text_bytes
 
 SIZES = (3, 4, 5)
 BITS = 17
 WINDOW_WORDS = 16
+TRAINING_CHUNK_BYTES = 1 << 18
 
 _codes = np.random.default_rng(7).integers(1, 2**32, 256, dtype=np.uint32)
 _codes[65:91] = _codes[97:123]
@@ -85,14 +87,26 @@ class SubwordModel:
         return 1 / (1 + np.exp(-z))
 
 
+def _chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of a few rows at a time, so that arrays per byte stay small."""
+    for first, last in document_chunks(offsets, TRAINING_CHUNK_BYTES):
+        own = offsets[first : last + 1]
+        yield data[own[0] : own[-1]], own - own[0]
+
+
 def _bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram buckets window after window, each window's offsets in them, and each row's windows."""
-    buckets, valid, starts, rows = ngram_windows(data, offsets)
-    window = np.searchsorted(starts, np.arange(len(valid[0])), "right") - 1
-    parts = [(window[v & (window >= 0)], b[v & (window >= 0)]) for b, v in zip(buckets, valid, strict=True)]
-    owner, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
-    order = np.argsort(owner, kind="stable")
-    return ids[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(starts) + 1)), rows
+    bags, lengths, windows = [], [], []
+    for part in _chunks(data, offsets):
+        buckets, valid, starts, rows = ngram_windows(*part)
+        window = np.searchsorted(starts, np.arange(len(valid[0])), "right") - 1
+        parts = [(window[v & (window >= 0)], b[v & (window >= 0)]) for b, v in zip(buckets, valid, strict=True)]
+        owner, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
+        bags.append(ids[np.argsort(owner, kind="stable")].astype(np.int32))
+        lengths.append(np.bincount(owner, minlength=len(starts)))
+        windows.append(np.diff(rows))
+    bounds, rows = (np.concatenate([[0], np.cumsum(np.concatenate(x))]) for x in (lengths, windows))
+    return np.concatenate(bags), bounds, rows
 
 
 def train(texts: pa.Array, labels: np.ndarray, dims: int = 8, epochs: int = 4, seed: int = 1) -> SubwordModel:
@@ -126,7 +140,8 @@ def train(texts: pa.Array, labels: np.ndarray, dims: int = 8, epochs: int = 4, s
         if epoch == 0:
             chosen = usable.copy()
         else:
-            logits, _ = model().window_logits(data, offsets)
+            now = model()
+            logits = np.concatenate([now.window_logits(*part)[0] for part in _chunks(data, offsets)])
             for row in full[labels[full] == 1]:
                 chosen[rows[row] + int(np.argmax(logits[rows[row] : rows[row + 1]]))] = True
             chosen &= usable
@@ -159,7 +174,7 @@ def train(texts: pa.Array, labels: np.ndarray, dims: int = 8, epochs: int = 4, s
 
 def _calibrated(model: SubwordModel, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> SubwordModel:
     """Turn the strongest window's logit into a probability for the document by logistic regression."""
-    x = model.document_logits(data, offsets)
+    x = np.concatenate([model.document_logits(*part) for part in _chunks(data, offsets)])
     centre, spread = x.mean(), x.std() + 1e-9
     x = np.stack([(x - centre) / spread, np.ones_like(x)], 1)
     weight = np.array([1.0, 0.0])
