@@ -1,20 +1,21 @@
 """Learned models over readings: a congestion classifier and a next-hour volume forecast.
 
 Both are Spark ML pipelines: features are built with DataFrame expressions and
-equi-joins, and fitting is distributed by MLlib.
+fitting is distributed by MLlib.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.predicates import is_congested
+from roadpulse.functions.timefmt import ntz_micros
 from roadpulse.operators.timeseries import hourly_road_volume, timed
 from roadpulse.schema import WIRE_FIELDS
 
@@ -87,46 +88,46 @@ def congestion_classifier(readings: DataFrame, test_percent: int = 20) -> DataFr
     )
 
 
-def _shifted(volume: DataFrame, hours: int, name: str) -> DataFrame:
-    """Each road-hour's vehicles moved ``hours`` later, so it joins as a lag feature."""
-    return volume.select(
-        "roadId", F.timestamp_add("HOUR", F.lit(hours), F.col("hour")).alias("hour"), F.col("vehicles").alias(name)
-    )
-
-
 def volume_features(volume: DataFrame) -> DataFrame:
-    """Road-hours with the vehicles 1, 2 and 24 hours earlier (0 when no reading) and hour of day."""
-    out = volume
-    for hours, name in [(1, "lag_1"), (2, "lag_2"), (24, "lag_24")]:
-        out = out.join(_shifted(volume, hours, name), ["roadId", "hour"], "left")
-    return out.fillna(0, ["lag_1", "lag_2", "lag_24"]).withColumn("hour_of_day", F.hour("hour").cast("double"))
+    """Road-hours with the vehicles 1, 2 and 24 hours earlier (0 when no reading) and hour of day.
+
+    Each road gets one more row, for the hour after its last one, with null ``vehicles``.
+    """
+    following = volume.groupBy("roadId").agg(F.timestamp_add("HOUR", F.lit(1), F.max("hour")).alias("hour"))
+    hours = volume.unionByName(following.withColumn("vehicles", F.lit(None).cast("double"))).withColumn(
+        "hour_number", F.floor(ntz_micros("hour") / 3_600_000_000)
+    )
+    of_road = Window.partitionBy("roadId").orderBy("hour_number")
+    lags = {
+        f"lag_{back}": F.coalesce(F.sum("vehicles").over(of_road.rangeBetween(-back, -back)), F.lit(0.0)) for back in (1, 2, 24)
+    }
+    return hours.withColumns(lags).withColumn("hour_of_day", F.hour("hour").cast("double"))
 
 
-def road_volume_forecast(readings: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def road_volume_forecast(readings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """Forecast each road's vehicles for the hour after its last observed hour.
 
     A linear model on the previous hour, two hours back, the same hour a day
-    earlier and hour of day is fitted on every road-hour; the held-out RMSE is
-    reported next to each forecast.
+    earlier and hour of day is fitted on the earlier part of the time span. Its
+    error on the later part, ``holdout_rmse``, stands next to each forecast, and
+    so does ``last_hour_rmse``, the error of repeating the previous hour.
     """
     volume = hourly_road_volume(readings).select("roadId", "hour", F.coalesce("vehicles", F.lit(0)).cast("double").alias("vehicles"))
-    volume = volume.persist()
-    examples = volume_features(volume)
+    features = volume_features(volume)
+    # Splitting, fitting and both errors read the road-hours: keep them until that is done.
+    known = features.filter(F.col("vehicles").isNotNull()).persist()
+    first_test_hour = known.agg(F.max("hour_number") - test_fraction * (F.max("hour_number") - F.min("hour_number"))).first()[0]
+    later = F.col("hour_number") >= F.lit(first_test_hour)
     assembler = VectorAssembler(inputCols=["lag_1", "lag_2", "lag_24", "hour_of_day"], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="vehicles", regParam=0.01)
-    train, test = examples.randomSplit([1 - test_fraction, test_fraction], seed)
-    model = Pipeline(stages=[assembler, regression]).fit(train)
-    rmse = RegressionEvaluator(labelCol="vehicles", metricName="rmse").evaluate(model.transform(test))
-    last = volume.groupBy("roadId").agg(F.max("hour").alias("last_hour"))
-    target = last.select("roadId", F.timestamp_add("HOUR", F.lit(1), F.col("last_hour")).alias("hour"))
-    to_score = target.withColumn("vehicles", F.lit(0.0))
-    for hours, name in [(1, "lag_1"), (2, "lag_2"), (24, "lag_24")]:
-        to_score = to_score.join(_shifted(volume, hours, name), ["roadId", "hour"], "left")
-    to_score = to_score.fillna(0, ["lag_1", "lag_2", "lag_24"]).withColumn("hour_of_day", F.hour("hour").cast("double"))
-    forecast = model.transform(to_score).select(
+    model = Pipeline(stages=[assembler, regression]).fit(known.filter(~later))
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col(guess) - F.col("vehicles"), F.lit(2))))
+    rmse, last_hour_rmse = model.transform(known.filter(later)).agg(error("prediction"), error("lag_1")).first()
+    known.unpersist()
+    return model.transform(features.filter(F.col("vehicles").isNull())).select(
         "roadId",
         F.col("hour").alias("forecast_hour"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_vehicles"),
         F.lit(rmse).alias("holdout_rmse"),
+        F.lit(last_hour_rmse).alias("last_hour_rmse"),
     )
-    return forecast

@@ -5,10 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.timefmt import parse_event_time
 from roadpulse.schema import ROAD_TYPES, WIRE_FIELDS, ZONES
 
 
@@ -105,6 +106,59 @@ def canonical_labels(readings: DataFrame) -> DataFrame:
     )
 
 
+def sensor_label_drift(readings: DataFrame, installs: DataFrame) -> DataFrame:
+    """Per sensor and registry entry: how many readings carry another road, zone or type than the entry.
+
+    An entry holds from its day until the sensor's next one; of several entries
+    of a day the last one counts. Readings without a usable time are left out,
+    those from before the first entry have a null ``install_id``. Missing labels
+    never differ, nor do spellings with the same ``fold_label``.
+
+    Readings are counted per sensor, day and labels before the join, so a busy
+    sensor sends few rows to it, and labels are folded once per distinct set.
+    """
+    labels = ["roadId", "zone", "roadType"]
+    counted = (
+        readings.withColumn("dt", F.to_date(parse_event_time("eventTime")))
+        .filter(F.col("sensorId").isNotNull() & F.col("dt").isNotNull())
+        .groupBy("sensorId", "dt", *labels)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    entries = (
+        installs.groupBy(F.col("sensorId").alias("installed"), "installed_on")
+        .agg(F.max(F.struct("install_id", *labels)).alias("entry"))
+        .withColumn("until", F.lead("installed_on").over(Window.partitionBy("installed").orderBy("installed_on")))
+    )
+    holds = (
+        (F.col("sensorId") == F.col("installed"))
+        & (F.col("dt") >= F.col("installed_on"))
+        & (F.col("until").isNull() | (F.col("dt") < F.col("until")))
+    )
+    per_entry = (
+        counted.join(entries, holds, "left")
+        .groupBy("sensorId", "entry", *labels)
+        .agg(F.sum("n").alias("n"))
+    )
+    fold = _fold_udf()
+    other = {c: F.coalesce(fold(F.col(c)) != fold(F.col(f"entry.{c}")), F.lit(False)) for c in labels}
+    compared = per_entry.select("sensorId", F.col("entry.install_id").alias("install_id"), "n", *(d.alias(c) for c, d in other.items()))
+
+    def differing(condition: Column) -> Column:
+        return F.when(F.col("install_id").isNotNull(), F.sum(F.when(condition, F.col("n")).otherwise(0)))
+
+    return (
+        compared.groupBy("sensorId", "install_id")
+        .agg(
+            F.sum("n").alias("readings"),
+            differing(F.col("roadId")).alias("other_road"),
+            differing(F.col("zone")).alias("other_zone"),
+            differing(F.col("roadType")).alias("other_type"),
+            differing(F.col("roadId") | F.col("zone") | F.col("roadType")).alias("drifted"),
+        )
+        .withColumn("share", F.col("drifted") / F.col("readings"))
+    )
+
+
 def sensor_health(readings: DataFrame) -> DataFrame:
     """Per sensor: readings, event-time span, unusable times, out-of-domain readings and redeliveries.
 
@@ -113,8 +167,6 @@ def sensor_health(readings: DataFrame) -> DataFrame:
     over 100. Redeliveries are readings minus distinct readings (all eight wire
     fields equal). Stuck or chatty devices stand out by count, span and shares.
     """
-    from roadpulse.functions.timefmt import parse_event_time
-
     sp, oc, vc = F.col("averageSpeed"), F.col("occupancyRate"), F.col("vehicleCount")
     out_of_domain = (
         (F.col("zone").isNotNull() & ~F.col("zone").isin(ZONES))

@@ -281,6 +281,11 @@ def canonical_labels(spark: SparkSession, folder: str) -> DataFrame:
     return quality.canonical_labels(_readings(spark, folder))
 
 
+def sensor_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that disagree with the place where their sensor is registered, per sensor and registry entry."""
+    return quality.sensor_label_drift(_readings(spark, folder), read_table(spark, folder, "sensor_installs"))
+
+
 def dedup_redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Landed readings without redelivered copies (first arrival kept)."""
     return quality.dedup_redelivered_readings(_readings(spark, folder))

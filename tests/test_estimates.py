@@ -89,6 +89,7 @@ def test_forecast_one_row_per_road(spark, sf_small):
     assert {r["roadId"] for r in got} <= roads
     assert len(got) == len({r["roadId"] for r in got})
     assert all(r["forecast_vehicles"] >= 0 for r in got)
+    assert got[0]["holdout_rmse"] < got[0]["last_hour_rmse"]
 
 
 def test_dashboard_stream_panels_equal_batch_panels(spark, sf_small):
