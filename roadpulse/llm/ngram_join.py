@@ -7,9 +7,9 @@ counted per hash range, the suffix filter) rule out most candidates; each
 remaining pair is verified once on whole sets.
 
 Large groups of near copies would make very many pairs. Every prefix n-gram
-therefore first links its documents to a few of them, and further pairs are only
-made between documents that are still in different components. Components come
-out the same as from all pairs.
+therefore first links its documents to a few of them, other ones each time, and
+all pairs are only made between documents that are still in different
+components. Components come out the same as from all pairs.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.storage import checkpointed
+from roadpulse.llm.storage import checkpointed, written
 from roadpulse.llm.words import document_chunks, mix, shingle_hashes, text_bytes, word_hashes
 from roadpulse.sources.tables import read_table
 
 FREQUENCY_BITS = 18
 RANGE_BITS = 7
 GROUP_ROWS = 1024
-ORDER_TURN = 0x5DEECE66D1234567
+#: Each order picks other documents of an n-gram to compare the rest with; two orders are used at a time.
+HUB_ORDERS = [(0x0, 0x5DEECE66D1234567), (0x2545F4914F6CDD1D, 0x6A09E667F3BCC908)]
 PAIRS_AT_ONCE = 1 << 18
 CANDIDATE_BITS = 24
 ID_SPREAD = 7_529_536_543
@@ -169,23 +170,54 @@ def candidate_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pick, "set_key long, shingles array<long>")
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) of set_keys whose sets are similar enough."""
+def in_components(sets: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``sets`` with the component of each set_key: its own key where no link is known."""
+    if found is None:
+        return sets.withColumn("component", F.col("set_key"))
+    return sets.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+        "component", F.coalesce("component", "set_key")
+    )
+
+
+def hub_pairs(shared: DataFrame, orders: tuple[int, int]) -> DataFrame:
+    """Distinct pairs (a, b) of each document with up to four others of every n-gram found in several components.
+
+    The four are the least and greatest keys in two orders that differ from n-gram to n-gram.
+    """
+    turns = [F.col("token").bitwiseXOR(F.lit(order)) for order in orders]
+    ends = [f(F.col("set_key").bitwiseXOR(turn)) for turn in turns for f in (F.min, F.max)]
+    hubs = shared.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), *(end.alias(f"end_{i}") for i, end in enumerate(ends))
+    )
+    keys = F.array_distinct(F.array(*(F.col(f"end_{i}").bitwiseXOR(turns[i // 2]) for i in range(len(ends)))))
+    return (
+        shared.join(hubs.where("low < high").select("token", keys.alias("hubs")), "token")
+        .select("set_key", F.explode("hubs").alias("hub"))
+        .where("set_key <> hub")
+        .select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
+        .distinct()
+    )
+
+
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) across components that sizes and profiles do not rule out, with the least intersection they need."""
 
     def side(name: str) -> DataFrame:
-        return nodes.select(
-            F.col("set_key").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("profile").alias(f"profile_{name}")
-        )
+        return nodes.select(*(F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", "profile", "component")), F.col("set_key").alias(name))
 
     def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [batch[f"n_{x}"].to_numpy() for x in "ab"]
+            sizes = [batch[f"n_shingles_{x}"].to_numpy() for x in "ab"]
             near = _within_reach(*sizes, *(_profiles(batch[f"profile_{x}"]) for x in "ab"), percent)
             least = pa.array(_least_overlap(*sizes, percent))
             yield pa.record_batch({"a": batch["a"], "b": batch["b"], "least": least}).filter(pa.array(near))
 
-    described = pairs.join(side("a"), "a").join(side("b"), "b")
-    possible = checkpointed(described.mapInArrow(reachable, "a long, b long, least long"))
+    described = pairs.join(side("a"), "a").join(side("b"), "b").where("component_a <> component_b")
+    return described.drop("component_a", "component_b").mapInArrow(reachable, "a long, b long, least long")
+
+
+def verified_links(docs: DataFrame, possible: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) of set_keys that have at least ``least`` n-grams in common."""
     wanted = possible.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     sets = candidate_sets(docs, nodes.join(wanted, "set_key", "left_semi"), width).dropDuplicates(["set_key"])
     first = possible.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -207,20 +239,17 @@ def _group_pairs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         first = last
 
 
-def pairs_across(shared: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
 
     The documents of one n-gram are compared inside a task. A group of more than
     ``GROUP_ROWS`` is dealt into parts, and each two parts meet in a task of
     their own, so no task holds a large group.
     """
-    labelled = shared.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
-    groups = labelled.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = shared.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     parts = F.floor((F.col("n") - 1) / GROUP_ROWS).cast("int") + 1
     open_ = (
-        labelled.join(groups.where("low < high").select("token", parts.alias("parts")), "token")
+        shared.join(groups.where("low < high").select("token", parts.alias("parts")), "token")
         .join(nodes.select("set_key", "profile"), "set_key")
         .withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -279,29 +308,26 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
     )
-    postings = prefix_postings(docs, width, percent, shingle_frequencies(docs, width))
-    # Least and greatest keys in two unrelated orders: up to four documents that the others of an n-gram are compared with.
-    turned = F.col("set_key").bitwiseXOR(F.lit(ORDER_TURN))
-    ends = [F.min("set_key"), F.max("set_key"), *(f(turned).bitwiseXOR(F.lit(ORDER_TURN)) for f in (F.min, F.max))]
-    hubs = postings.groupBy("token").agg(F.array_distinct(F.array(*ends)).alias("hubs")).where(F.size("hubs") > 1)
-    shared = checkpointed(postings.join(hubs, "token").distinct())
-    stars = (
-        shared.select("set_key", F.explode("hubs").alias("hub"))
-        .where("set_key <> hub")
-        .select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
-        .distinct()
-    )
-    links = checkpointed(verified_links(docs, stars, nodes, width, percent))
-
-    found = connected_components(links)
-    across = checkpointed(pairs_across(shared, found, nodes, percent).join(stars, ["a", "b"], "left_anti"))
-    if not across.isEmpty():
-        more = checkpointed(verified_links(docs, across, nodes, width, percent))
-        if not more.isEmpty():
-            found = connected_components(links.unionByName(more))
-    roots = nodes.select("set_key", "doc_id").join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key")
-    )
+    postings = written(prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), "prefix_ngrams")
+    common = postings.groupBy("token").agg(
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
+    ).where("low < high")
+    shared = checkpointed(postings.join(common.select("token", "uses"), "token").distinct())
+
+    links = tested = found = None
+    for orders in [*HUB_ORDERS, None]:
+        labelled, described_nodes = in_components(shared, found), in_components(nodes, found)
+        pairs = hub_pairs(labelled, orders) if orders else pairs_across(labelled, described_nodes, percent)
+        possible = possible_pairs(pairs, described_nodes, percent)
+        possible = checkpointed(possible if tested is None else possible.join(tested, ["a", "b"], "left_anti"))
+        if not possible.isEmpty():
+            more = checkpointed(verified_links(docs, possible, nodes, width))
+            tested = possible.select("a", "b") if tested is None else tested.unionByName(possible.select("a", "b"))
+            links = more if links is None else links.unionByName(more)
+            found = connected_components(links)
+        # Two or more of an n-gram's documents were compared with all others, which leaves no pair among three.
+        shared = shared.where("uses > 3")
+    roots = in_components(nodes.select("set_key", "doc_id"), found)
     least_ids = roots.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = roots.join(least_ids, "component").select("set_key", "component_id")
     return described.join(of_set, "set_key", "left").select(
