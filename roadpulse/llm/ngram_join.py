@@ -179,22 +179,25 @@ def in_components(sets: DataFrame, found: DataFrame | None) -> DataFrame:
     )
 
 
-def hub_pairs(shared: DataFrame, orders: tuple[int, int]) -> DataFrame:
+def hub_pairs(shared: DataFrame, orders: tuple[int, int], percent: int) -> DataFrame:
     """Distinct pairs (a, b) of each document with up to four others of every n-gram found in several components.
 
-    The four are the least and greatest keys in two orders that differ from n-gram to n-gram.
+    The four are the least and greatest keys in two orders that differ from
+    n-gram to n-gram. Pairs whose sizes are too far apart are left out.
     """
-    turns = [F.col("token").bitwiseXOR(F.lit(order)) for order in orders]
-    ends = [f(F.col("set_key").bitwiseXOR(turn)) for turn in turns for f in (F.min, F.max)]
+    ends = []
+    for order in orders:
+        turned = F.col("set_key").bitwiseXOR(F.col("token")).bitwiseXOR(F.lit(order))
+        ends += [F.struct(by("set_key", turned).alias("key"), by("size", turned).alias("size")) for by in (F.min_by, F.max_by)]
     hubs = shared.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), *(end.alias(f"end_{i}") for i, end in enumerate(ends))
+        F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*ends)).alias("hubs")
     )
-    keys = F.array_distinct(F.array(*(F.col(f"end_{i}").bitwiseXOR(turns[i // 2]) for i in range(len(ends)))))
     return (
-        shared.join(hubs.where("low < high").select("token", keys.alias("hubs")), "token")
-        .select("set_key", F.explode("hubs").alias("hub"))
-        .where("set_key <> hub")
-        .select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
+        shared.join(hubs.where("low < high").select("token", "hubs"), "token")
+        .select("set_key", "size", F.explode("hubs").alias("hub"))
+        .where("set_key <> hub.key")
+        .where(100 * F.least("size", "hub.size").cast("long") >= percent * F.greatest("size", "hub.size").cast("long"))
+        .select(F.least("hub.key", "set_key").alias("a"), F.greatest("hub.key", "set_key").alias("b"))
         .distinct()
     )
 
@@ -317,7 +320,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     links = tested = found = None
     for orders in [*HUB_ORDERS, None]:
         labelled, described_nodes = in_components(shared, found), in_components(nodes, found)
-        pairs = hub_pairs(labelled, orders) if orders else pairs_across(labelled, described_nodes, percent)
+        pairs = hub_pairs(labelled, orders, percent) if orders else pairs_across(labelled, described_nodes, percent)
         possible = possible_pairs(pairs, described_nodes, percent)
         possible = checkpointed(possible if tested is None else possible.join(tested, ["a", "b"], "left_anti"))
         if not possible.isEmpty():
