@@ -107,7 +107,7 @@ def latent_space(spark: SparkSession, rows: list[tuple[np.ndarray, np.ndarray]],
 
 @dataclass
 class PassageIndex:
-    """All that a task needs to look for one block of passages."""
+    """All that a task needs to look for at most ``RANK`` passages, whose latent space loses nothing."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -119,45 +119,40 @@ class PassageIndex:
     least_weight: float
     reach: np.ndarray
 
-    def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
-        """Row, item, best cosine, share of the passage found in order and answer check of every confirmed leak."""
-        data, offsets = text_bytes(column)
-        for first, last in document_chunks(offsets):
-            own = offsets[first : last + 1]
-            words, rows = word_hashes(data[own[0] : own[-1]], own - own[0], blank=BLANK_OR_PUNCTUATION)
-            at, number = self.vocabulary.find(words)
-            telling = self.weights[number] > 0
-            at, number = at[telling], number[telling]
-            if not len(at):
-                continue
-            row = np.searchsorted(rows, at, "right") - 1
-            # Windows of two steps that overlap by one; no window leaves its document.
-            steps = np.concatenate([[0], np.cumsum(np.diff(rows) // STEP + 2)])
-            step = steps[row] + (at - rows[row]) // STEP
-            windows = np.concatenate([step, step + 1])
-            window, place = np.unique(windows, return_inverse=True)
-            both = np.concatenate([number, number])
-            # A window that covers a passage holds much of the weight of its words; most windows hold little of any.
-            several = np.bincount(place, self.weights[both])[place] >= self.least_weight
-            if not several.any():
-                continue
-            window, place = np.unique(windows[several], return_inverse=True)
-            both = both[several]
-            order = np.argsort(place, kind="stable")
-            bounds = np.searchsorted(place[order], np.arange(len(window)))
-            for k in range(0, len(window), 4096):
-                few = bounds[k : k + 4096]
-                end = bounds[k + 4096] if k + 4096 < len(window) else len(order)
-                used = both[order[few[0] : end]]
-                folded = np.add.reduceat(self.weights[used][:, None] * self.space[used], few - few[0])
-                along = folded @ self.latent.T
-                cosine = along / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
-                # Near in direction, and with a good part of the passage's own length.
-                hits = np.argwhere((cosine >= LEAST_COSINE) & (along >= self.reach))
-                yield from self._confirmed(hits, cosine, window[k : k + 4096], steps, rows, words, first)
-
-    def _confirmed(self, hits, cosine, window, steps, rows, words, first) -> Iterator[tuple[int, int, float, float, bool]]:
-        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+    def search(self, words: np.ndarray, rows: np.ndarray, best: dict[tuple[int, int], tuple[float, float, bool]]) -> None:
+        """Add the confirmed leaks in some documents' words to ``best``: by row and item, the best evidence."""
+        at, number = self.vocabulary.find(words)
+        telling = self.weights[number] > 0
+        at, number = at[telling], number[telling]
+        if not len(at):
+            return
+        row = np.searchsorted(rows, at, "right") - 1
+        # Windows of two steps that overlap by one; no window leaves its document.
+        steps = np.concatenate([[0], np.cumsum(np.diff(rows) // STEP + 2)])
+        step = steps[row] + (at - rows[row]) // STEP
+        windows = np.concatenate([step, step + 1])
+        window, place = np.unique(windows, return_inverse=True)
+        both = np.concatenate([number, number])
+        # A window that covers a passage holds much of the weight of its words; most windows hold little of any.
+        several = np.bincount(place, self.weights[both])[place] >= self.least_weight
+        if not several.any():
+            return
+        window, place = np.unique(windows[several], return_inverse=True)
+        both = both[several]
+        order = np.argsort(place, kind="stable")
+        bounds = np.searchsorted(place[order], np.arange(len(window)))
+        for k in range(0, len(window), 4096):
+            few = bounds[k : k + 4096]
+            end = bounds[k + 4096] if k + 4096 < len(window) else len(order)
+            used = both[order[few[0] : end]]
+            folded = np.add.reduceat(self.weights[used][:, None] * self.space[used], few - few[0])
+            along = folded @ self.latent.T
+            cosine = along / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-9)
+            # Near in direction, and with a good part of the passage's own length.
+            hits = np.argwhere((cosine >= LEAST_COSINE) & (along >= self.reach))
+            self._confirm(hits, cosine, window[k : k + 4096], steps, rows, words, best)
+
+    def _confirm(self, hits, cosine, window, steps, rows, words, best) -> None:
         for w, item in hits.tolist():
             row = int(np.searchsorted(steps, window[w], "right")) - 1
             passage = self.words[item]
@@ -167,9 +162,21 @@ class PassageIndex:
             answered = in_order >= LEAST_WITH_ANSWER and holds(region, self.answers[item])
             if in_order >= LEAST_IN_ORDER or answered:
                 found = (in_order, float(cosine[w, item]), answered)
-                best[row, item] = max(best.get((row, item), found), found)
+                key = row, self.ids[item]
+                best[key] = max(best.get(key, found), found)
+
+
+def leaks(indexes: list[PassageIndex], column: pa.Array) -> Iterator[tuple[int, int, float, float, bool]]:
+    """Row, item, best cosine, share of the passage found in order and answer check of every confirmed leak."""
+    data, offsets = text_bytes(column)
+    for first, last in document_chunks(offsets):
+        own = offsets[first : last + 1]
+        words, rows = word_hashes(data[own[0] : own[-1]], own - own[0], blank=BLANK_OR_PUNCTUATION)
+        best: dict[tuple[int, int], tuple[float, float, bool]] = {}
+        for index in indexes:
+            index.search(words, rows, best)
         for (row, item), (in_order, near, answered) in best.items():
-            yield first + row, self.ids[item], near, in_order, answered
+            yield first + row, item, near, in_order, answered
 
 
 def words_in_order(passage: np.ndarray, region: np.ndarray) -> int:
@@ -199,8 +206,8 @@ def answer_of(text: str) -> str:
     return parts[-1] if len(parts) > 1 else ""
 
 
-def passage_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[PassageIndex]:
-    """Indexes of the benchmark's passages, in blocks of a fixed number. Passages without words are left out."""
+def passage_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[list[PassageIndex]]:
+    """Indexes of the benchmark's passages, in blocks of a fixed number of items. Passages without words are left out."""
     spark = docs.sparkSession
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
     low = None
@@ -214,21 +221,34 @@ def passage_indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[PassageIn
         words, rows = _hashed_words(pa.array([text for _, text in passages]))
         filled = np.flatnonzero(np.diff(rows))
         if len(filled):
-            yield _passage_index(spark, docs, [passages[i] for i in filled], [words[rows[i] : rows[i + 1]] for i in filled])
+            yield _block_indexes(spark, docs, [passages[i] for i in filled], [words[rows[i] : rows[i + 1]] for i in filled])
 
 
-def _passage_index(spark: SparkSession, docs: DataFrame, passages: list[tuple[int, str]], words: list[np.ndarray]) -> PassageIndex:
+def _block_indexes(spark: SparkSession, docs: DataFrame, passages: list[tuple[int, str]], words: list[np.ndarray]) -> list[PassageIndex]:
+    """Indexes of at most ``RANK`` passages each, with word weights from the whole block."""
     vocabulary = Vocabulary(np.concatenate(words))
     frequency, documents = document_frequencies(docs, vocabulary)
     weights = np.log((documents + 2) / (frequency + 1))
-    numbered = [np.unique(np.searchsorted(vocabulary.words, w), return_counts=True) for w in words]
+    numbered = [np.unique(np.searchsorted(vocabulary.words, w)) for w in words]
     # Function words: common in the documents and in the passages. A leaked passage's own words are not.
-    shared = np.bincount(np.concatenate([n for n, _ in numbered]), minlength=len(weights))
+    shared = np.bincount(np.concatenate(numbered), minlength=len(weights))
     weights[(frequency > documents / 10) & (shared > max(2, len(words) / 50))] = 0
-    alone = [i for i, (n, _) in enumerate(numbered) if not weights[n].any()]
-    for i in alone:
-        weights[numbered[i][0]] = 0.1
+    alone = [n for n in numbered if not weights[n].any()]
+    for n in alone:
+        weights[n] = 0.1
     weights = weights.astype(np.float32)
+    out = []
+    for k in range(0, len(passages), RANK):
+        own = Vocabulary(np.concatenate(words[k : k + RANK]))
+        own_weights = weights[np.searchsorted(vocabulary.words, own.words)]
+        out.append(_passage_index(spark, passages[k : k + RANK], words[k : k + RANK], own, own_weights))
+    return out
+
+
+def _passage_index(
+    spark: SparkSession, passages: list[tuple[int, str]], words: list[np.ndarray], vocabulary: Vocabulary, weights: np.ndarray
+) -> PassageIndex:
+    numbered = [np.unique(np.searchsorted(vocabulary.words, w), return_counts=True) for w in words]
     vectors = [(n, weights[n] * count.astype(np.float32)) for n, count in numbered]
     norms = np.array([np.linalg.norm(v) for _, v in vectors])
     reach = LEAST_LENGTH_SHARE * norms * np.minimum(1, 2 * STEP / np.array([len(w) for w in words]))
@@ -248,12 +268,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it; none for documents without text."""
     spark = docs.sparkSession
     found = spark.createDataFrame([], LEAKS_SCHEMA)
-    for index in passage_indexes(docs, benchmark):
-        shared = spark.sparkContext.broadcast(index)
+    for indexes in passage_indexes(docs, benchmark):
+        shared = spark.sparkContext.broadcast(indexes)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [(batch["doc_id"][row].as_py(), *rest) for row, *rest in shared.value.leaks(batch["text"])]
+                rows = [(batch["doc_id"][row].as_py(), *rest) for row, *rest in leaks(shared.value, batch["text"])]
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
                 names = ["doc_id", "item_id", "cosine", "in_order", "answer_found"]
@@ -265,13 +285,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents in which no benchmark passage is found, with the input's columns; nothing is shuffled."""
-    for index in passage_indexes(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for indexes in passage_indexes(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept = np.ones(batch.num_rows, bool)
-                kept[[row for row, *_ in shared.value.leaks(batch["text"])]] = False
+                kept[[row for row, *_ in leaks(shared.value, batch["text"])]] = False
                 yield batch.filter(pa.array(kept))
 
         docs = docs.mapInArrow(clean, docs.schema)

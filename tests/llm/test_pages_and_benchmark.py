@@ -77,3 +77,19 @@ def test_leaked_passages_are_found_also_when_reworded(spark, odd_docs, no_docs):
     assert latent_decontamination.keep_uncontaminated(odd_docs, benchmark).count() == odd_docs.count()
     assert latent_decontamination.benchmark_leaks(no_docs, benchmark).count() == 0
     assert latent_decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_copies_are_found_however_many_passages_there_are(spark):
+    """Two thousand made-up passages, each copied into one document; the last item has two texts."""
+    rng = np.random.default_rng(0)
+
+    def text(size):
+        return " ".join(f"w{n}" for n in (20_000 * rng.random(size) ** 2).astype(int))
+
+    items = [(i, text(40)) for i in range(2000)]
+    docs = [(i, f"{text(60)} {passage} {text(50)}") for i, passage in items] + [(5000 + i, text(150)) for i in range(500)]
+    items.append((1999, items[-1][1] + " again"))
+    found = latent_decontamination.benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(2000)]
