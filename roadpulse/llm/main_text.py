@@ -45,7 +45,10 @@ ENDS_PARAGRAPH = BLOCK_TAGS - {"body", "html", "td", "th", "tr", "tbody", "thead
 
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select menu dialog fieldset iframe head".split())
+PAGE_TAGS = frozenset(["html", "body"])
 CONTENT_NAMES = frozenset("article articlebody content entry main post story text body".split())
+#: An element named so is about one article, so a header among them is the article's own.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disclaimer discussion disqus footer gdpr header login menu modal nav navbar navigation newsletter notice "
@@ -65,14 +68,36 @@ class Block:
     path: tuple[int, ...]
     tag: str
     in_content: bool
-    in_boilerplate: bool
+    #: Numbers of the elements around the block that mark it as boilerplate, outermost first.
+    marks: tuple[int, ...]
+
+    @property
+    def in_boilerplate(self) -> bool:
+        return bool(self.marks)
+
+
+def page_wrappers(blocks: list[Block], may_wrap: set[int]) -> set[int]:
+    """Those elements of ``may_wrap`` that hold most of the page's text and leave no main content outside."""
+    inside = dict.fromkeys(may_wrap, 0)
+    above: dict[int, set[int]] = {}
+    for block in blocks:
+        for i, mark in enumerate(block.marks):
+            if mark in may_wrap:
+                inside[mark] += len(block.text)
+                above[mark] = set(block.marks[:i])
+    half = sum(len(block.text) for block in blocks) / 2
+    return {
+        mark for mark, size in inside.items()
+        if size > half and not any(b.in_content and mark not in b.marks and above[mark].issuperset(b.marks) for b in blocks)
+    }
 
 
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order; unclosed and misnested tags are tolerated."""
     blocks: list[Block] = []
-    # Open elements: tag, number, inside content, inside boilerplate.
-    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: tag, number, inside content, inside an article or main element, marks of boilerplate.
+    open_: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]
+    may_wrap: set[int] = set()
     parts: list[str] = []
     linked, links, number = 0, 0, 0
 
@@ -81,8 +106,8 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             path = tuple(entry[1] for entry in open_)
-            tag, _, content, boilerplate = open_[-1]
-            blocks.append(Block(text, min(linked, len(text)), path, tag, content, boilerplate))
+            tag, _, content, _, marks = open_[-1]
+            blocks.append(Block(text, min(linked, len(text)), path, tag, content, marks))
         parts.clear()
         linked = 0
 
@@ -122,13 +147,29 @@ def page_blocks(page: str) -> list[Block]:
             continue
         number += 1
         names = {w.lower() for m in ATTRIBUTE.finditer(attributes) for w in LABEL_WORD.findall(m[1] or m[2] or m[3] or "")}
-        _, _, content, boilerplate = open_[-1]
-        content = content or tag in CONTENT_TAGS or bool(names & CONTENT_NAMES and tag != "body")
-        boilerplate = boilerplate or tag in BOILERPLATE_TAGS or bool(names & BOILERPLATE_NAMES) or bool(HIDDEN.search(attributes))
+        _, _, content, in_article, marks = open_[-1]
+        if tag in PAGE_TAGS:
+            # Names and styles of the whole page tell nothing about its parts.
+            open_.append((tag, number, content, in_article, marks))
+            continue
+        own_content = tag in CONTENT_TAGS or bool(names & CONTENT_NAMES)
+        content = content or own_content
+        if in_article or names & ARTICLE_NAMES:
+            names.discard("header")
         # A header belongs to the site, unless it is the article's own.
-        boilerplate = boilerplate or (tag == "header" and not content)
-        open_.append((tag, number, content, boilerplate))
+        site_header = tag == "header" and not content
+        if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or HIDDEN.search(attributes) or site_header:
+            marks = (*marks, number)
+            if tag == "form":
+                may_wrap.add(number)
+        elif own_content:
+            may_wrap.update(marks)
+        open_.append((tag, number, content, in_article or tag in CONTENT_TAGS, marks))
     close_block()
+    # A form or a named element around the whole page does not make the article in it boilerplate.
+    if wrappers := page_wrappers(blocks, may_wrap):
+        for block in blocks:
+            block.marks = tuple(mark for mark in block.marks if mark not in wrappers)
     return blocks
 
 

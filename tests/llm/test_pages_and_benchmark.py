@@ -22,6 +22,21 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == {1: want, 2: "", 3: "", 4: "", None: rows[4][1]}
 
 
+def test_names_and_forms_around_the_page_do_not_hide_the_article():
+    want = main_text.main_text(PAGE)
+    head, rest = PAGE.split("<body>")
+    for start in ('<body class="right-sidebar">', '<body style="display:none">', '<body><form id="f">', '<body><div class="with-sidebar"><form>'):
+        assert main_text.main_text(head + start + rest.replace("<form>Name <input></form>", "")) == want, start
+    assert main_text.main_text(PAGE.replace("<html>", '<html class="no-widget">')) == want
+    own_header = PAGE.replace("<h1>A  title</h1>", '<header class="entry-header"><h1>A  title</h1></header>')
+    assert main_text.main_text(own_header) == want
+    plain = "<body><form><div><p>A page without an article element, in one form.</p><p>It has a second sentence as well.</p></div></form>"
+    assert main_text.main_text(plain) == "A page without an article element, in one form.\n\nIt has a second sentence as well."
+    # Long comments stay out, also when each is an article of its own.
+    comments = '<section id="comments">' + "<article><p>I have a lot to say about this, and here it is.</p></article>" * 20 + "</section>"
+    assert main_text.main_text(PAGE.replace("</article>", "</article>" + comments)) == want
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = np.random.default_rng(0)
     for _ in range(40):
