@@ -52,7 +52,9 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (null without words) and profile: n-grams per hash range, up to 255 in each."""
+    """All columns but text, n_shingles, set_key (null without words) and profile: n-grams per hash range, up to 255 in each."""
+    kept = [c for c in docs.columns if c != "text"]
+    schema = docs.select(*kept).schema.add("n_shingles", "long").add("set_key", "long").add("profile", "binary")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,16 +66,14 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
                 profiles.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{c: batch[c] for c in kept},
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_key": pa.array(keys, pa.int64()),
                     "profile": pa.array(profiles, pa.binary()),
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key long, profile binary"
-    )
+    return docs.select(*kept, "text").mapInArrow(describe, schema)
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -299,18 +299,8 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     return open_.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
 
 
-def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
-
-    Documents link when 100 * common n-grams >= percent * n-grams of either,
-    A-Z folded to lower case. component_id is the smallest doc_id reachable over
-    links. A text with fewer than ``width`` words has its whole word sequence as
-    one n-gram; one without words (or null) links with nothing.
-    """
-    described = checkpointed(document_sets(docs, width))
-    nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
-    )
+def set_components(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``nodes`` (one row for each distinct n-gram set) with the component of each."""
     postings = written(prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), "prefix_ngrams")
     common = postings.groupBy("token").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
@@ -330,7 +320,23 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
             found = connected_components(links)
         # Two or more of an n-gram's documents were compared with all others, which leaves no pair among three.
         shared = shared.where("uses > 3")
-    roots = in_components(nodes.select("set_key", "doc_id"), found)
+    return in_components(nodes, found)
+
+
+def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of every document.
+
+    Documents link when 100 * common n-grams >= percent * n-grams of either,
+    A-Z folded to lower case. component_id is the smallest doc_id reachable over
+    links. A text with fewer than ``width`` words has its whole word sequence as
+    one n-gram; one without words (or null) links with nothing.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = checkpointed(document_sets(docs, width))
+    nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
+    )
+    roots = set_components(docs, nodes, width, percent).select("set_key", "doc_id", "component")
     least_ids = roots.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = roots.join(least_ids, "component").select("set_key", "component_id")
     return described.join(of_set, "set_key", "left").select(
@@ -339,10 +345,25 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Documents without their near duplicates: of each component the rows of its smallest doc_id stay, once each."""
-    kept = near_duplicate_components(docs, width, percent).where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
-    known = docs.join(kept.where("doc_id IS NOT NULL").select("doc_id").distinct(), "doc_id", "left_semi")
-    return known.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    """Documents without their near duplicates: one row of each component stays, and every row without words.
+
+    The row has the component's smallest doc_id, or none if no row of it has one.
+    Rows are told apart by 128 bits of id and text; equal ones become one before
+    they are shuffled, so a text or id that very many rows repeat is no heavier.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    keys = [F.xxhash64(doc_id, "text").alias("key_a"), F.xxhash64(F.lit(1), "text", doc_id).alias("key_b")]
+    described = checkpointed(document_sets(docs.select(doc_id.alias("doc_id"), *keys, "text"), width))
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_a", "key_b")).alias("row")
+    nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        first_row, F.min("doc_id").alias("doc_id"),
+        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
+    )
+    roots = set_components(docs, nodes, width, percent)
+    chosen = roots.groupBy("component").agg(F.min("row").alias("row")).select("row.key_a", "row.key_b")
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    rows = docs.where(has_words).select(*keys, F.struct("*").alias("row")).groupBy("key_a", "key_b").agg(F.first("row").alias("row"))
+    return rows.join(chosen, ["key_a", "key_b"], "left_semi").select("row.*").unionByName(docs.where(~has_words))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

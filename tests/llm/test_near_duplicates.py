@@ -45,7 +45,10 @@ def test_components_match_all_pairs(spark, monkeypatch, width, percent, group):
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicate_components(docs, width, percent).collect()}
-    assert got == all_pairs_components(rows, width, percent)
+    want = all_pairs_components(rows, width, percent)
+    assert got == want
+    kept = [r["doc_id"] for r in ngram_join.keep_one_of_each(docs, width, percent).collect()]
+    assert sorted(kept) == sorted({component for _, component in want.values()})
 
 
 def test_odd_and_empty_tables(odd_docs, no_docs):
@@ -54,5 +57,17 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     kept = ngram_join.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
     # Documents 5 and 6 have the same text; those without words and those without an id stay.
-    assert {r["doc_id"] for r in kept.collect()} == {None, 0, 1, 2, 3, 4, 5, 7, 8, 9}
+    rows = kept.collect()
+    assert {r["doc_id"] for r in rows} == {None, 0, 1, 2, 3, 4, 5, 7, 8, 9}
+    # Three of the four rows with one text go, whether they repeat an id or not.
+    assert len(rows) == odd_docs.count() - 3
     assert ngram_join.near_duplicate_components(no_docs).count() == ngram_join.keep_one_of_each(no_docs).count() == 0
+
+
+def test_one_row_stays_of_copies_with_null_or_repeated_ids(spark):
+    rows = [(None, prose(1, 60), i % 2) for i in range(9)] + [(4, prose(2, 60), i % 2) for i in range(9)]
+    rows += [(None, prose(3, 60), 0), (8, prose(3, 60), 0), (None, prose(3, 60).upper(), 1), (None, None, 0), (None, None, 0), (4, " ", 0), (4, " ", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key_a int").repartition(4)
+    kept = [(r["doc_id"], (r["text"] or " ").split(" ")[0]) for r in ngram_join.keep_one_of_each(docs).collect()]
+    first = [prose(i, 60).split(" ")[0] for i in (1, 2, 3)]
+    assert sorted(kept, key=str) == sorted([(None, first[0]), (4, first[1]), (8, first[2]), (None, ""), (None, ""), (4, ""), (4, "")], key=str)
