@@ -6,8 +6,9 @@ joined. Lengths, places in the prefix and a profile of each set (its n-grams
 counted per hash range, the suffix filter) rule out most candidates; each
 remaining pair is verified once on whole sets.
 
-Large groups of near copies would make very many pairs. Every prefix n-gram
-therefore first links its documents to a few of them, other ones each time, and
+Where links are counted, every candidate pair of different sets is verified.
+Where only components are wanted, large groups of near copies need fewer pairs:
+every prefix n-gram first links its documents to a few of them, other ones each time, and
 all pairs are only made between documents that are still in different
 components. Components come out the same as from all pairs.
 """
@@ -299,8 +300,13 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
     return open_.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
 
 
-def set_components(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """``nodes`` (one row for each distinct n-gram set) with the component of each."""
+def set_components(
+    docs: DataFrame, nodes: DataFrame, width: int, percent: int, every_link: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """``nodes`` (one row for each distinct n-gram set) with the component of each, and the links (a, b) found.
+
+    The links are enough for the components; with ``every_link`` they are all there are.
+    """
     postings = written(prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), "prefix_ngrams")
     common = postings.groupBy("token").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
@@ -308,7 +314,7 @@ def set_components(docs: DataFrame, nodes: DataFrame, width: int, percent: int)
     shared = checkpointed(postings.join(common.select("token", "uses"), "token").distinct())
 
     links = tested = found = None
-    for orders in [*HUB_ORDERS, None]:
+    for orders in [None] if every_link else [*HUB_ORDERS, None]:
         labelled, described_nodes = in_components(shared, found), in_components(nodes, found)
         pairs = hub_pairs(labelled, orders, percent) if orders else pairs_across(labelled, described_nodes, percent)
         possible = possible_pairs(pairs, described_nodes, percent)
@@ -320,27 +326,41 @@ def set_components(docs: DataFrame, nodes: DataFrame, width: int, percent: int)
             found = connected_components(links)
         # Two or more of an n-gram's documents were compared with all others, which leaves no pair among three.
         shared = shared.where("uses > 3")
-    return in_components(nodes, found)
+    return in_components(nodes, found), links
+
+
+def links_of_sets(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
+    """set_key and n_links: the other documents with the same set or a linked one."""
+    own = nodes.select("set_key", (F.col("copies") - 1).alias("n_links"))
+    if links is None:
+        return own
+    ends = links.select(F.col("a").alias("set_key"), F.col("b").alias("other"))
+    ends = ends.unionByName(links.select(F.col("b").alias("set_key"), F.col("a").alias("other")))
+    linked = ends.join(nodes.select(F.col("set_key").alias("other"), F.col("copies").alias("n_links")), "other")
+    return own.unionByName(linked.select("set_key", "n_links")).groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+    """doc_id, n_shingles, n_links and component_id of every document.
 
     Documents link when 100 * common n-grams >= percent * n-grams of either,
-    A-Z folded to lower case. component_id is the smallest doc_id reachable over
+    A-Z folded to lower case. n_links counts the documents that one links with,
+    equal texts among them. component_id is the smallest doc_id reachable over
     links. A text with fewer than ``width`` words has its whole word sequence as
     one n-gram; one without words (or null) links with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = checkpointed(document_sets(docs, width))
     nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
+        F.count("*").alias("copies"),
     )
-    roots = set_components(docs, nodes, width, percent).select("set_key", "doc_id", "component")
+    roots, links = set_components(docs, nodes, width, percent, every_link=True)
+    roots = roots.select("set_key", "doc_id", "component")
     least_ids = roots.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_set = roots.join(least_ids, "component").select("set_key", "component_id")
+    of_set = roots.join(least_ids, "component").join(links_of_sets(nodes, links), "set_key").select("set_key", "n_links", "component_id")
     return described.join(of_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -359,7 +379,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         first_row, F.min("doc_id").alias("doc_id"),
         F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
     )
-    roots = set_components(docs, nodes, width, percent)
+    roots, _ = set_components(docs, nodes, width, percent)
     chosen = roots.groupBy("component").agg(F.min("row").alias("row")).select("row.key_a", "row.key_b")
     has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
     rows = docs.where(has_words).select(*keys, F.struct("*").alias("row")).groupBy("key_a", "key_b").agg(F.first("row").alias("row"))
@@ -367,5 +387,5 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate component of every document: three-word n-grams, at least 90 % in common."""
+    """Near-duplicate component and number of links of every document: three-word n-grams, at least 90 % in common."""
     return near_duplicate_components(read_table(spark, folder, "documents").select("doc_id", "text"), 3, 90)

@@ -27,7 +27,7 @@ def all_pairs_components(rows, width, percent):
             low = min(label[a], label[b])
             changed = changed or label[a] != label[b]
             label[a] = label[b] = low
-    return {i: (len(sets[i]), label[i]) for i in sets}
+    return {i: (len(sets[i]), sum(i in link for link in links), label[i]) for i in sets}
 
 
 @pytest.mark.parametrize("width, percent, group", [(3, 90, 1024), (5, 80, 8)])
@@ -44,11 +44,11 @@ def test_components_match_all_pairs(spark, monkeypatch, width, percent, group):
     texts += [None, "", "  ", "Same", "same", "one two", "ONE two", *(prose(100 + i, 60) for i in range(20)), prose(0, 150).upper()]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicate_components(docs, width, percent).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["n_links"], r["component_id"]) for r in ngram_join.near_duplicate_components(docs, width, percent).collect()}
     want = all_pairs_components(rows, width, percent)
     assert got == want
     kept = [r["doc_id"] for r in ngram_join.keep_one_of_each(docs, width, percent).collect()]
-    assert sorted(kept) == sorted({component for _, component in want.values()})
+    assert sorted(kept) == sorted({component for *_, component in want.values()})
 
 
 def test_odd_and_empty_tables(odd_docs, no_docs):
