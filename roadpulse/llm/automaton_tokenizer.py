@@ -27,7 +27,7 @@ from roadpulse.llm.merge_automaton import MergeAutomaton
 from roadpulse.llm.words import document_chunks, text_bytes
 from roadpulse.sources.tables import read_table
 
-MOST_CACHED = 400_000
+MOST_CACHED = 200_000
 
 _TAIL = re.compile(r"(.*[A-Za-z\u00df-\u00f6\u00f8-\u00ff])([.,;:!?]+)\Z", re.DOTALL)
 _encoders: list[WordEncoder] = []
