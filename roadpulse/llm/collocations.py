@@ -26,7 +26,7 @@ LONGEST = 3
 LEAST = 10
 BEST = 2000
 NO_LANGUAGE = "und"
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 MERGE_BYTES = 1 << 26
 
 _BREAK = np.zeros(256, bool)
