@@ -226,18 +226,19 @@ def or_default(left: DataFrame, fallback: DataFrame, on: list[str]) -> DataFrame
     return left.unionByName(missing)
 
 
-def congested_counts(samples: DataFrame, keep_zero: bool) -> DataFrame:
-    """Number of congested label sets (speed < 30 and occupancy > 50) at every instant."""
+def congested_at_instants(samples: DataFrame) -> DataFrame:
+    """(tick, labels) of every label set that is congested (speed < 30 and occupancy > 50) at an instant."""
     values = values_at_instants(samples, ["traffic_speed", "traffic_occupancy"])
     per_set = values.groupBy("tick", *SAMPLE_LABELS).agg(
         F.max(F.when(F.col("metric") == "traffic_speed", F.col("value"))).alias("speed"),
         F.max(F.when(F.col("metric") == "traffic_occupancy", F.col("value"))).alias("occupancy"),
     )
-    counts = (
-        per_set.filter((F.col("speed") < 30) & (F.col("occupancy") > 50))
-        .groupBy("tick")
-        .agg(F.count(F.lit(1)).alias("congested"))
-    )
+    return per_set.filter((F.col("speed") < 30) & (F.col("occupancy") > 50)).drop("speed", "occupancy")
+
+
+def congested_counts(samples: DataFrame, keep_zero: bool) -> DataFrame:
+    """Number of congested label sets at every instant."""
+    counts = congested_at_instants(samples).groupBy("tick").agg(F.count(F.lit(1)).alias("congested"))
     if not keep_zero:
         return counts
     zeros = samples.select(floor_instant_seconds("scraped_at").alias("tick")).distinct().withColumn(

@@ -6,9 +6,11 @@ hot road or zone only ever ships one partial row per task across the shuffle.
 
 from __future__ import annotations
 
-import uuid
+import logging
+from collections.abc import Callable, Iterator
+from datetime import datetime
+from itertools import islice
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,12 @@ from roadpulse.functions.predicates import (
     real,
     regime,
 )
-from roadpulse.functions.timefmt import parse_event_time
+from roadpulse.functions.timefmt import ntz_literal, parse_event_time
 from roadpulse.schema import ROAD_TYPES, WIRE_FIELDS, ZONES
+from roadpulse.sources.raw_zone import json_files, raw_readings
+from roadpulse.sources.runs import Run, finished_runs, read_runs
+
+LOG = logging.getLogger(__name__)
 
 
 def zone_stats(readings: DataFrame) -> DataFrame:
@@ -151,20 +157,21 @@ def validate_zone_stats(readings: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def mismatch_text(report: DataFrame, named: int = 20) -> str | None:
-    """How many zones of a validation report are not ok, with the first names; None when all are."""
-    bad = report.filter(~F.col("ok"))
-    count = bad.count()
-    if not count:
-        return None
-    names = [row["zone"] for row in bad.orderBy("zone").select("zone").limit(named).collect()]
-    return f"{count} zone(s), {'among them' if count > named else 'namely'} {names}"
+def mismatches(report: DataFrame, per_message: int = 100) -> Iterator[str]:
+    """Messages that name every zone of a validation report that is not ok, up to ``per_message`` in each."""
+    zones = (row["zone"] for row in report.filter(~F.col("ok")).select("zone").orderBy("zone").toLocalIterator())
+    while names := list(islice(zones, per_message)):
+        yield f"saved zone table does not match the raw zone for {len(names)} zone(s): {names}"
 
 
 def require_valid(report: DataFrame) -> None:
-    """Raise when any zone of a validation report is not ok."""
-    if found := mismatch_text(report):
-        raise RuntimeError(f"saved zone table does not match the raw zone: {found}")
+    """Log every zone of a validation report that is not ok and raise if there is one."""
+    messages = 0
+    for messages, text in enumerate(mismatches(report), 1):
+        LOG.error(text)
+        first = text if messages == 1 else first
+    if messages:
+        raise RuntimeError(first + (" (more in the log)" if messages > 1 else ""))
 
 
 def zone_partials(readings: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -195,40 +202,37 @@ def totals_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _stored(spark, path: str, schema: str) -> DataFrame:
-    """The rows under ``path``, none before the first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 SUMS_SCHEMA = (
-    "zone string, readings bigint, vehicles bigint, vehicles_n bigint, occupancy_sum double, occupancy_n bigint, run string"
+    "zone string, readings bigint, vehicles bigint, vehicles_n bigint, occupancy_sum double, occupancy_n bigint"
 )
 
 
-def update_zone_totals(spark, store: str, files: DataFrame) -> None:
+def update_zone_totals(spark, store: str, files: DataFrame | Callable[[datetime, datetime], DataFrame]) -> None:
     """Fold raw files not seen before into the zone totals kept at ``store``.
 
-    An update reads only new files. It appends one row of sums per zone, then
-    the paths it has read, then its own name to the list of finished runs. Rows
-    of a run that is not on that list do not count, so an update that breaks
-    off at any point is done again in full by the next one.
-    """
-    from roadpulse.sources import raw_zone
+    First the paths alone are compared with those read before. Then only files
+    last changed since the oldest new one are opened, and no file if none is
+    new. ``files`` is a table of files or, for a folder, a function that gives
+    the files changed between two local times (``raw_zone.folder_files``).
 
-    run = uuid.uuid4().hex
-    finished = _stored(spark, f"{store}/runs", "run string")
-    done = _stored(spark, f"{store}/paths", "path string, run string").join(F.broadcast(finished), "run", "left_semi")
-    new_files = raw_zone.json_files(files).join(done, "path", "left_anti")
-    sums = zone_partials(raw_zone.raw_readings(new_files))
-    sums.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{store}/sums")
-    new_files.select("path", F.lit(run).alias("run")).write.mode("append").parquet(f"{store}/paths")
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{store}/runs")
+    An update adds one row of sums per zone and the paths it has read. One that
+    breaks off at any point is done again in full by the next.
+    """
+    between = files if callable(files) else lambda first, last: files.filter(F.col("modified_at").between(ntz_literal(first), ntz_literal(last)))
+    done = read_runs(spark, store, "paths", "path string").select("path")
+    listed = json_files(between(datetime.min, datetime.max)).select("path", "modified_at").join(done, "path", "left_anti")
+    first, last = listed.agg(F.min("modified_at"), F.max("modified_at")).first()
+    if first is None:
+        return
+    new_files = json_files(between(first, last)).join(done, "path", "left_anti")
+    run = Run(spark, store, int(finished_runs(spark, store).agg(F.coalesce(F.max("number") + 1, F.lit(0))).first()[0]))
+    run.write(new_files.select("path"), "paths")
+    # The sums cover the paths just saved, also when more files have landed since.
+    taken = spark.read.parquet(run.path("paths"))
+    run.write(zone_partials(raw_readings(new_files.join(taken, "path", "left_semi"))), "sums")
+    run.finish()
 
 
 def read_zone_totals(spark, store: str) -> DataFrame:
     """Zone totals from a store kept by ``update_zone_totals``."""
-    finished = _stored(spark, f"{store}/runs", "run string")
-    return totals_from_partials(_stored(spark, f"{store}/sums", SUMS_SCHEMA).join(F.broadcast(finished), "run", "left_semi"))
+    return totals_from_partials(read_runs(spark, store, "sums", SUMS_SCHEMA))

@@ -125,25 +125,27 @@ def raw_zone_readings(spark: SparkSession, folder: str) -> DataFrame:
 def run_batch_kpis(files: DataFrame, out: str) -> DataFrame:
     """The batch KPI job over raw-zone files given as rows (a table or ``raw_zone.read_raw_files``).
 
-    Readings are decoded once and kept for the four outputs written under
-    ``out``: ``unreadable_files``, ``road_speed``, ``congestion_listing`` and
-    ``zone_stats`` (replaced on every run). The readings' schema and first
+    Files are parsed once and their readings kept for the four outputs written
+    under ``out``: ``unreadable_files``, ``road_speed``, ``congestion_listing``
+    and ``zone_stats`` (replaced on every run). The readings' schema and first
     rows are printed. Returns the saved zone table read back.
     """
-    raw_zone.unreadable_files(files).write.mode("overwrite").parquet(f"{out}/unreadable_files")
-    return run_reading_kpis(raw_zone.raw_readings(files), out)
+    rows = raw_zone.read_once(files).persist()
+    unreadable = rows.filter(~F.col("_readable")).select("path", "modified_at", "size_bytes")
+    unreadable.write.mode("overwrite").parquet(f"{out}/unreadable_files")
+    readings = rows.filter(F.col("position").isNotNull())
+    saved = run_reading_kpis(readings.select("path", "position", *WIRE_FIELDS, F.col("_wrong_type").alias("corrupt")), out)
+    rows.unpersist()
+    return saved
 
 
 def run_reading_kpis(readings: DataFrame, out: str) -> DataFrame:
     """The batch KPIs over readings, such as those a landing job wrote (``raw_zone.read_landed_readings``)."""
-    readings = readings.persist()
     readings.printSchema()
     readings.show(5, truncate=False)
     kpis.road_speed_stats(readings).write.mode("overwrite").parquet(f"{out}/road_speed")
     kpis.congestion_listing(readings).write.mode("overwrite").parquet(f"{out}/congestion_listing")
-    saved = lake.overwrite_parquet(kpis.zone_stats(readings), f"{out}/zone_stats")
-    readings.unpersist()
-    return saved
+    return lake.overwrite_parquet(kpis.zone_stats(readings), f"{out}/zone_stats")
 
 
 def batch_traffic_kpis(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -157,7 +159,7 @@ def batch_traffic_kpis(spark: SparkSession, folder: str, out: str | None = None)
 def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The saved zone table checked against a recomputation from the raw zone.
 
-    Returns the per-zone report and logs an error naming the zones that do not
+    Returns the per-zone report and logs errors naming every zone that does not
     match; ``kpis.require_valid(report)`` turns the report into a failed run.
     """
     readings = raw_zone.raw_readings(read_table(spark, folder, RAW))
@@ -165,8 +167,8 @@ def validate_saved_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     # One row per zone, saved so that logging and returning it do not recompute the totals.
     checkpoint_root(spark)
     report = report.checkpoint()
-    if found := kpis.mismatch_text(report):
-        LOG.error("saved zone table does not match the raw zone: %s", found)
+    for text in kpis.mismatches(report):
+        LOG.error(text)
     return report
 
 
@@ -205,7 +207,7 @@ def kpi_run_with_checks(spark: SparkSession, folder: str, out: str | None = None
 
 
 def incremental_zone_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Zone totals kept up to date from newly landed raw files only."""
+    """Zone totals kept up to date from newly landed raw files only, here in two updates split by file time."""
     files = read_table(spark, folder, RAW)
     cut = ntz_literal(dt.datetime(2026, 3, 14))
     store = work_dir(spark, "zone_totals")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.functions.timefmt import format_event_time, parse_event_time
-from roadpulse.operators import gauges, kpis, quality, sequences, sketches, timeseries
+from roadpulse.operators import daily_totals, gauges, kpis, quality, sequences, sketches, timeseries
 from roadpulse.plans.sql_snippets import CONGESTED, EVENT_TS, real
+from roadpulse.session import work_dir
 from roadpulse.sources.tables import read_table
 
 READINGS = "sensor_readings"
@@ -172,6 +174,33 @@ FROM (SELECT *, {EVENT_TS} AS ts FROM sensor_readings) WHERE ts IS NOT NULL GROU
 """
 
 
+def correct_daily_zone_totals(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Zone totals per day with late readings added and the figure first published kept.
+
+    A first run makes up for all midnights but the last three; those have runs of
+    their own, which rewrite only the days that late readings touch.
+    """
+    store, landed = store or work_dir(spark, "daily_totals"), _readings(spark, folder)
+    newest = landed.agg(F.max(F.to_date("ingested_at"))).first()[0]
+    for days_back in (3, 2, 1, 0) if newest else ():
+        daily_totals.correct_daily_totals(spark, store, landed, newest + dt.timedelta(days=1 - days_back))
+    return daily_totals.read_daily_totals(spark, store)
+
+
+CORRECT_DAILY_ZONE_TOTALS_SQL = f"""
+WITH r AS (
+  SELECT *, {EVENT_TS} AS ts, CAST(ingested_at AS DATE) + 1 AS taken_on,
+    max(CAST(ingested_at AS DATE) + 1) OVER () AS last_run
+  FROM sensor_readings
+)
+SELECT CAST(ts AS DATE) AS dt, zone, count(*) AS readings, CAST(sum(vehicleCount) AS BIGINT) AS total_vehicles,
+  avg({real('occupancyRate')}) AS avg_occupancy,
+  CAST(sum(vehicleCount) FILTER (taken_on <= CAST(ts AS DATE) + 1 AND CAST(ts AS DATE) + 1 <= last_run) AS BIGINT) AS first_vehicles,
+  max(taken_on) AS changed_on
+FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def hourly_road_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles, readings and mean speed per road and event-time hour."""
     return timeseries.hourly_road_volume(_readings(spark, folder))

@@ -2,14 +2,15 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from roadpulse.functions.timefmt import parse_event_time
-from roadpulse.operators import gauges, kpis
+from roadpulse.operators import daily_totals, gauges, kpis
 from roadpulse.plans import ingest, streams
 from roadpulse.schema import READINGS_SCHEMA
-from roadpulse.sources import lake, raw_zone, topic
+from roadpulse.sources import lake, raw_zone, runs, topic
 
 # Invented readings, as a sensor would send them.
 ONE = {
@@ -32,6 +33,10 @@ def files(spark, contents):
 
 def test_a_record_must_be_one_whole_object(spark):
     one, two = json.dumps(ONE), json.dumps(TWO)
+    # Texts that close what they are put into, or add a member to it.
+    closing = [one + ',"end":1} junk}', one + ',"end":1}', one + ',"v":' + two, one + ',"' + "0" * 32 + '":1}']
+    got = topic.decode_messages(records(spark, closing)).collect()
+    assert [(r["corrupt"], r["vehicleCount"]) for r in got] == [(True, None)] * 4
     texts = [one, json.dumps(ONE, indent=2) + "\n", one + two, one + " " + two, one + " junk}", one + ',"x":' + two, one + "," + two, one[:-9]]
     got = topic.decode_messages(records(spark, texts)).orderBy("offset").collect()
     assert [r["corrupt"] for r in got] == [False, False] + [True] * 6
@@ -40,6 +45,9 @@ def test_a_record_must_be_one_whole_object(spark):
 
 def test_a_file_must_be_one_whole_array(spark):
     one, two = json.dumps([ONE]), json.dumps([TWO])
+    closing = files(spark, [one + ',"end":[]} lost ' + two, one + ',"v":' + two])
+    assert raw_zone.raw_readings(closing).count() == 0
+    assert raw_zone.unreadable_files(closing).count() == 2
     raw = files(spark, [one, one + two, one + "\n" + two, one + " x]", json.dumps([ONE, TWO], indent=1)])
     got = [(r["path"][-6], r["vehicleCount"], r["corrupt"]) for r in raw_zone.scan_raw_zone(raw).orderBy("path", "position").collect()]
     assert got == [("0", 5, False), ("1", None, True), ("2", None, True), ("3", None, True), ("4", 5, False), ("4", 7, False)]
@@ -68,17 +76,78 @@ def test_resampling_stops_at_the_last_tick_before_an_end_off_the_grid(spark):
     assert sorted((r["tick"].minute, r["vehicleCount"]) for r in got.collect()) == [(10, 0), (20, 1)]
 
 
+def test_every_faulty_zone_is_named(spark, caplog):
+    zones = [(f"zone-{i:03}", i) for i in range(230)]
+    readings = spark.createDataFrame(zones, "zone string, vehicleCount int")
+    report = kpis.validate_zone_stats(readings, spark.createDataFrame([], "zone string, total_vehicles long"))
+    with pytest.raises(RuntimeError, match="100 zone"):
+        kpis.require_valid(report)
+    assert len(caplog.records) == 3
+    assert all(zone in caplog.text for zone, _ in zones)
+
+
 def test_incremental_totals_survive_an_interrupted_update(spark, tmp_path):
     store = str(tmp_path / "totals")
     first, both = files(spark, [json.dumps([ONE])]), files(spark, [json.dumps([ONE]), json.dumps([TWO, TWO])])
     kpis.update_zone_totals(spark, store, first)
     # What an update leaves that broke off before it was finished.
-    kpis.zone_partials(raw_zone.raw_readings(both)).selectExpr("*", "'lost' AS run").write.mode("append").parquet(f"{store}/sums")
-    both.selectExpr("path", "'lost' AS run").write.mode("append").parquet(f"{store}/paths")
+    lost = runs.Run(spark, store, 1)
+    lost.write(both.select("path"), "paths")
+    lost.write(kpis.zone_partials(raw_zone.raw_readings(both)), "sums")
     for _ in range(2):
         kpis.update_zone_totals(spark, store, both)
         totals = {r["zone"]: r["total_vehicles"] for r in kpis.read_zone_totals(spark, store).collect()}
         assert totals == {"Nord": 5, "Sud": 14}
+    assert runs.finished_runs(spark, store).count() == 2
+
+
+def test_incremental_totals_never_open_known_files(spark, tmp_path):
+    raw, store = tmp_path / "raw", str(tmp_path / "totals")
+    raw.mkdir()
+
+    def land(name, readings, at):
+        (raw / name).write_text(json.dumps(readings))
+        os.utime(raw / name, (at, at))
+
+    land("a.json", [ONE] * 50, 1_772_500_000)
+    found = raw_zone.folder_files(spark, str(raw))
+    kpis.update_zone_totals(spark, store, found)
+    land("b.json", [TWO], 1_772_500_060)
+    # The binary-file source fails on files over this length, if it opens them.
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 1000)
+    try:
+        with pytest.raises(Exception, match="maxLength|max allowed|exceeds"):
+            raw_zone.read_raw_files(spark, str(raw)).collect()
+        kpis.update_zone_totals(spark, store, found)
+        kpis.update_zone_totals(spark, store, found)
+    finally:
+        spark.conf.unset(limit)
+    assert {r["zone"]: r["total_vehicles"] for r in kpis.read_zone_totals(spark, store).collect()} == {"Nord": 250, "Sud": 7}
+
+
+def test_late_readings_correct_a_day_but_not_its_first_figure(spark, tmp_path):
+    store, day = str(tmp_path / "days"), dt.datetime(2026, 3, 2)
+    # Seq, vehicles, event time and landing time in hours after the start of the day.
+    rows = [(1, 5, 8, 8), (2, 7, 9, 30), (3, 1, 30, 31), (4, 2, 10, 80), (5, 4, 100, 81)]
+    readings = spark.createDataFrame(
+        [(i, "S", "R", "Rue", "Nord", n, 1.0, 10.0, (day + dt.timedelta(hours=e)).isoformat(), day + dt.timedelta(hours=l)) for i, n, e, l in rows],
+        READINGS_SCHEMA,
+    )
+
+    def after(date):
+        daily_totals.correct_daily_totals(spark, store, readings, dt.date(2026, 3, date))
+        table = daily_totals.read_daily_totals(spark, store).orderBy("dt").collect()
+        return [(r["dt"].day, r["total_vehicles"], r["first_vehicles"], r["changed_on"].day) for r in table]
+
+    assert after(3) == [(2, 5, 5, 3)]
+    assert after(4) == [(2, 12, 5, 4), (3, 1, 1, 4)]
+    assert after(4) == after(3) == [(2, 12, 5, 4), (3, 1, 1, 4)]
+    assert after(6) == [(2, 14, 5, 6), (3, 1, 1, 4), (6, 4, None, 6)]
+    # A day without late readings still gets its first figure from its own midnight run.
+    assert after(7) == [(2, 14, 5, 6), (3, 1, 1, 4), (6, 4, 4, 6)]
+    touched = spark.read.parquet(f"{store}/days").groupBy("dt").agg({"run": "approx_count_distinct"}).collect()
+    assert sorted((r[0].day, r[1]) for r in touched) == [(2, 3), (3, 1), (6, 2)]
 
 
 def test_landed_topic_feeds_the_batch_kpis(spark, sf_tiny, tmp_path):
