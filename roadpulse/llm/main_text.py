@@ -55,10 +55,37 @@ BOILERPLATE_NAMES = frozenset(
     "notification popup promo promoted promotion recommended related reply replies search share sharing sidebar signup "
     "social sponsor sponsored subscribe tags toolbar widget".split()
 )
+#: Words that say where or how an element is laid out, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container content entry feed form fixed global group icon icons inline "
+    "inner item items left links list main mobile outer page panel post posts primary right row secondary section site slot "
+    "sticky thread title top unit wrap wrapper".split()
+)
+#: What an article or main element is called if it is one reader's comment.
+COMMENT_NAMES = frozenset("comment comments discussion replies reply".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 TIE = 1.0
 
 
+def boilerplate_names(tag: str, names: list[str]) -> set[str]:
+    """Names of boilerplate among an element's classes, ids and roles.
+
+    A name such as ``site-footer`` counts as a whole: all its words must name
+    boilerplate or its layout. ``related-work`` and ``comments-open`` thus don't
+    count. Headings take their ids from their text, and classes of an article
+    describe the article, so neither counts, unless the article is a comment.
+    """
+    if tag in HEADINGS:
+        return set()
+    found: set[str] = set()
+    for name in names:
+        words = {word.lower() for word in LABEL_WORD.findall(name)}
+        if words <= BOILERPLATE_NAMES | LAYOUT_WORDS:
+            found |= words & BOILERPLATE_NAMES
+    return found & COMMENT_NAMES if tag in CONTENT_TAGS else found
+
+
 @dataclass
 class Block:
     """A run of text between block boundaries, with its place in the tree."""
@@ -146,7 +173,8 @@ def page_blocks(page: str) -> list[Block]:
         if tag in VOID_TAGS:
             continue
         number += 1
-        names = {w.lower() for m in ATTRIBUTE.finditer(attributes) for w in LABEL_WORD.findall(m[1] or m[2] or m[3] or "")}
+        named = [name for m in ATTRIBUTE.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split()]
+        names = {word.lower() for name in named for word in LABEL_WORD.findall(name)}
         _, _, content, in_article, marks = open_[-1]
         if tag in PAGE_TAGS:
             # Names and styles of the whole page tell nothing about its parts.
@@ -154,11 +182,12 @@ def page_blocks(page: str) -> list[Block]:
             continue
         own_content = tag in CONTENT_TAGS or bool(names & CONTENT_NAMES)
         content = content or own_content
+        unwanted = boilerplate_names(tag, named)
         if in_article or names & ARTICLE_NAMES:
-            names.discard("header")
+            unwanted.discard("header")
         # A header belongs to the site, unless it is the article's own.
         site_header = tag == "header" and not content
-        if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES or HIDDEN.search(attributes) or site_header:
+        if tag in BOILERPLATE_TAGS or unwanted or HIDDEN.search(attributes) or site_header:
             marks = (*marks, number)
             if tag == "form":
                 may_wrap.add(number)

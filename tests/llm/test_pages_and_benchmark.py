@@ -4,6 +4,8 @@ import itertools
 
 import numpy as np
 
+import pytest
+
 from roadpulse.llm import latent_decontamination, main_text, url_filter
 from tests.llm.conftest import prose
 
@@ -37,6 +39,36 @@ def test_names_and_forms_around_the_page_do_not_hide_the_article():
     assert main_text.main_text(PAGE.replace("</article>", "</article>" + comments)) == want
 
 
+ARTICLE = "<p>The first paragraph of the article is long enough to count as text.</p><{0}>A part with an unlucky name belongs to it, too.</{1}>"
+
+
+@pytest.mark.parametrize(
+    "start",
+    ['article class="post hentry category-social"', 'article class="comments-open"', 'article class="tag-search"', 'article class="has-sidebar"', 'main class="no-sidebar"'],
+)
+@pytest.mark.parametrize("part", ['h2 id="search-methods"', 'div class="related-work"', "p"])
+def test_names_that_only_contain_such_a_word_do_not_hide_text(start, part):
+    body = ARTICLE.format(part, part.split()[0])
+    page = f'<body><div class="site-footer">Imprint and contact of this site.</div><{start}>{body}</{start.split()[0]}></body>'
+    assert main_text.main_text(page).split("\n\n") == [
+        "The first paragraph of the article is long enough to count as text.",
+        "A part with an unlucky name belongs to it, too.",
+    ]
+
+
+@pytest.mark.parametrize(
+    "start", ['article class="comment"', 'article id="comment-12"', 'div class="comment-list"', 'section id="comments"', 'div class="related-posts"', 'div class="share-buttons"']
+)
+def test_comments_and_links_stay_out_also_inside_the_article(start):
+    extra = f"<{start}><p>Somebody else wrote this here, and it is no part of the article.</p></{start.split()[0]}>"
+    page = f"<body><article>{ARTICLE.format('p', 'p')}{extra}</article>{extra}</body>"
+    assert "Somebody" not in main_text.main_text(page) and "unlucky" in main_text.main_text(page)
+
+
+def test_pages_of_an_empty_table(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = np.random.default_rng(0)
     for _ in range(40):
