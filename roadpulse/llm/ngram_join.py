@@ -8,13 +8,14 @@ remaining pair is verified once on whole sets.
 
 Where links are counted, every candidate pair of different sets is verified.
 Where only components are wanted, large groups of near copies need fewer pairs:
-every prefix n-gram first links its documents to a few of them, other ones each time, and
-all pairs are only made between documents that are still in different
-components. Components come out the same as from all pairs.
+first every document is compared with the one to which most of its prefix n-grams
+point, then with a few partners at a time, and all pairs are only made between
+documents that are still in different components. Components come out the same as from all pairs.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,9 @@ from roadpulse.sources.tables import read_table
 FREQUENCY_BITS = 18
 RANGE_BITS = 7
 GROUP_ROWS = 1024
-#: Each order picks other documents of an n-gram to compare the rest with; two orders are used at a time.
-HUB_ORDERS = [(0x0, 0x5DEECE66D1234567), (0x2545F4914F6CDD1D, 0x6A09E667F3BCC908)]
+#: Each order makes documents choose other partners, so that most are linked before all pairs are made.
+PARTNER_ORDERS = [0x5DEECE66D1234567, 0x2545F4914F6CDD1D]
+PARTNERS = 1
 PAIRS_AT_ONCE = 1 << 18
 CANDIDATE_BITS = 24
 ID_SPREAD = 7_529_536_543
@@ -180,27 +182,24 @@ def in_components(sets: DataFrame, found: DataFrame | None) -> DataFrame:
     )
 
 
-def hub_pairs(shared: DataFrame, orders: tuple[int, int], percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of each document with up to four others of every n-gram found in several components.
+def hub_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """One pair (a, b) for each document: itself and the hub that most of its n-grams point to.
 
-    The four are the least and greatest keys in two orders that differ from
-    n-gram to n-gram. Pairs whose sizes are too far apart are left out.
+    The hub of an n-gram is one of its documents. Hubs in the document's own
+    component or of too unlike size do not count. So there are never more pairs
+    than documents, however large a group of copies is.
     """
-    ends = []
-    for order in orders:
-        turned = F.col("set_key").bitwiseXOR(F.col("token")).bitwiseXOR(F.lit(order))
-        ends += [F.struct(by("set_key", turned).alias("key"), by("size", turned).alias("size")) for by in (F.min_by, F.max_by)]
+    turned = F.col("set_key").bitwiseXOR(F.col("token"))
     hubs = shared.groupBy("token").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.array_distinct(F.array(*ends)).alias("hubs")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("set_key", "size", "component"), turned).alias("hub")
     )
-    return (
-        shared.join(hubs.where("low < high").select("token", "hubs"), "token")
-        .select("set_key", "size", F.explode("hubs").alias("hub"))
-        .where("set_key <> hub.key")
+    pointed = (
+        shared.join(hubs.where("low < high").select("token", "hub"), "token")
+        .where("component <> hub.component")
         .where(100 * F.least("size", "hub.size").cast("long") >= percent * F.greatest("size", "hub.size").cast("long"))
-        .select(F.least("hub.key", "set_key").alias("a"), F.greatest("hub.key", "set_key").alias("b"))
-        .distinct()
     )
+    chosen = pointed.groupBy("set_key").agg(F.mode("hub.set_key", deterministic=True).alias("hub"))
+    return chosen.select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b")).distinct()
 
 
 def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -243,9 +242,19 @@ def _group_pairs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         first = last
 
 
-def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _few_partners(key: np.ndarray, a: np.ndarray, b: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of each document with those of its partners that come first in an order common to all n-grams."""
+    one, other = np.concatenate([a, b]), np.concatenate([b, a])
+    found = np.lexsort((mix(key[other].view(np.uint64) ^ np.uint64(order)), one))
+    nth = np.arange(len(found)) - np.searchsorted(one[found], one[found])
+    found = found[nth < PARTNERS]
+    return one[found], other[found]
+
+
+def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int | None = None) -> DataFrame:
     """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
 
+    With an ``order`` each document only takes the few partners that come first in it.
     The documents of one n-gram are compared inside a task. A group of more than
     ``GROUP_ROWS`` is dealt into parts, and each two parts meet in a task of
     their own, so no task holds a large group.
@@ -275,7 +284,10 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
             near = (component[a] != component[b]) & (most >= least) & ((low[a] == high[a]) | (part[a] != part[b]))
             a, b = a[near], b[near]
             near = _within_reach(size[a], size[b], profile[a], profile[b], percent)
-            found.append(np.stack([np.minimum(key[a[near]], key[b[near]]), np.maximum(key[a[near]], key[b[near]])], 1))
+            a, b = a[near], b[near]
+            if order is not None:
+                a, b = _few_partners(key, a, b, order)
+            found.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b])], 1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
@@ -309,14 +321,15 @@ def set_components(
     """
     postings = written(prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), "prefix_ngrams")
     common = postings.groupBy("token").agg(
-        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("uses")
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"),
     ).where("low < high")
-    shared = checkpointed(postings.join(common.select("token", "uses"), "token").distinct())
+    shared = checkpointed(postings.join(common.select("token"), "token", "left_semi").distinct())
 
     links = tested = found = None
-    for orders in [None] if every_link else [*HUB_ORDERS, None]:
+    few = [functools.partial(pairs_across, order=order) for order in PARTNER_ORDERS]
+    for make_pairs in [pairs_across] if every_link else [hub_pairs, *few, pairs_across]:
         labelled, described_nodes = in_components(shared, found), in_components(nodes, found)
-        pairs = hub_pairs(labelled, orders, percent) if orders else pairs_across(labelled, described_nodes, percent)
+        pairs = make_pairs(labelled, described_nodes, percent)
         possible = possible_pairs(pairs, described_nodes, percent)
         possible = checkpointed(possible if tested is None else possible.join(tested, ["a", "b"], "left_anti"))
         if not possible.isEmpty():
@@ -324,8 +337,6 @@ def set_components(
             tested = possible.select("a", "b") if tested is None else tested.unionByName(possible.select("a", "b"))
             links = more if links is None else links.unionByName(more)
             found = connected_components(links)
-        # Two or more of an n-gram's documents were compared with all others, which leaves no pair among three.
-        shared = shared.where("uses > 3")
     return in_components(nodes, found), links
 
 
