@@ -1,7 +1,8 @@
 """Token ids of many texts with a public tokenizer, word by word from a cache.
 
-A byte-level tokenizer cuts a text into words before it merges bytes, and a
-single space always starts a new word. Texts are therefore cut at such spaces,
+A byte-level tokenizer cuts a text into words before it merges bytes. A single
+space always starts a new word, and a single line break is a word of its own.
+Texts are therefore cut there,
 each distinct piece is encoded once by the ``tokenizers`` library, and a text's
 ids are its pieces' ids in a row.
 """
@@ -10,13 +11,19 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 MOST_CACHED = 1_000_000
 
-_ODD_SPACE = re.compile(r" (?=\s|\Z)")
-_WORD_START = re.compile(r"(?= \S)")
+_ODD_SPACE = re.compile(r"\s(?=\s|\Z)")
+_WORD_START = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 _TAIL = re.compile(r"(?<=[^\W\d_])[.,!?%$#*&]+\Z")
+_MARKS = tuple(".,!?%$#*&")
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -33,37 +40,51 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, pieces: list[str]) -> None:
-        import numpy as np
-
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        data, end = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
+        for piece, found in zip(pieces, ids, strict=True):
+            start, end = end, end + 4 * len(found)
+            self.known[piece] = data[start:end]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces that are not known yet."""
+        known = self.known
+        new = {piece for piece in pieces if piece not in known}
+        # Punctuation after a letter is a word of its own, so "end," is "end" and ",".
+        tails = {piece: found.start() for piece in new if piece[-1:] in _MARKS and (found := _TAIL.search(piece))}
+        parts = {piece[:at] for piece, at in tails.items()} | {piece[at:] for piece, at in tails.items()}
+        if rest := [piece for piece in (new - tails.keys()) | parts if piece not in known]:
+            self._learn(rest)
+        for piece, at in tails.items():
+            known[piece] = known[piece[:at]] + known[piece[at:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; none for a null or empty one."""
         if len(self.known) > MOST_CACHED:
-            self.known.clear()
-        cut = []
-        for text in texts:
-            if not text:
-                cut.append([])
-            elif _ODD_SPACE.search(text):
-                cut.append([piece for piece in _WORD_START.split(text) if piece])
-            else:
-                pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _WORD_START.split(text)
-                cut.append(pieces if pieces[0] else pieces[1:])
-        known = self.known
-        new = {piece for pieces in cut for piece in pieces if piece not in known}
-        if new:
-            # Punctuation after a letter is a word of its own, so "end," is "end" and ",".
-            tails = {piece: found.start() for piece in new if (found := _TAIL.search(piece))}
-            parts = {piece[:at] for piece, at in tails.items()} | {piece[at:] for piece, at in tails.items()}
-            self._learn([piece for piece in (new - tails.keys()) | parts if piece not in known])
-            for piece, at in tails.items():
-                known[piece] = known[piece[:at]] + known[piece[at:]]
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+            self.known = {"": b""}
+        out, plain = [b""] * len(texts), []
+        for i, text in enumerate(texts):
+            if text and ("\0" in text or _ODD_SPACE.search(text)):
+                pieces = _WORD_START.split(text)
+                self.learn(set(pieces))
+                out[i] = b"".join([self.known[piece] for piece in pieces])
+            elif text:
+                plain.append(i)
+        if plain:
+            # Cutting, finding distinct pieces and joining their ids is left to Arrow.
+            marked = pa.array([texts[i] for i in plain], pa.large_string())
+            marked = pc.replace_substring(pc.replace_substring(marked, " ", "\0 "), "\n", "\0\n\0")
+            cut = pc.split_pattern(marked, "\0")
+            pieces = cut.flatten().dictionary_encode()
+            distinct = pieces.dictionary.to_pylist()
+            self.learn(set(distinct))
+            ids = pa.array([self.known[piece] for piece in distinct], pa.binary()).take(pieces.indices)
+            for i, joined in zip(plain, pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"").to_pylist(), strict=True):
+                out[i] = joined
+        return out
 
 
 def encoder(definition: str) -> PieceEncoder:
