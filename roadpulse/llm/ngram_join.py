@@ -32,7 +32,7 @@ FREQUENCY_BITS = 18
 RANGE_BITS = 7
 GROUP_ROWS = 1024
 #: Each order makes documents choose other partners, so that most are linked before all pairs are made.
-PARTNER_ORDERS = [0x5DEECE66D1234567, 0x2545F4914F6CDD1D]
+PARTNER_ORDERS = [0x5DEECE66D1234567]
 PARTNERS = 1
 PAIRS_AT_ONCE = 1 << 18
 CANDIDATE_BITS = 24
@@ -391,10 +391,19 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
     )
     roots, _ = set_components(docs, nodes, width, percent)
-    chosen = roots.groupBy("component").agg(F.min("row").alias("row")).select("row.key_a", "row.key_b")
-    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    rows = docs.where(has_words).select(*keys, F.struct("*").alias("row")).groupBy("key_a", "key_b").agg(F.first("row").alias("row"))
-    return rows.join(chosen, ["key_a", "key_b"], "left_semi").select("row.*").unionByName(docs.where(~has_words))
+    chosen = checkpointed(roots.groupBy("component").agg(F.min("row").alias("row")).select("row.key_a", "row.key_b"))
+    # Rows to drop, and repeated ones. A bitmap of fixed size lets all others pass without a shuffle.
+    rows = described.where("set_key IS NOT NULL").groupBy("key_a", "key_b").agg(F.count("*").alias("n"))
+    doubtful = rows.where("n = 1").join(chosen, ["key_a", "key_b"], "left_anti").unionByName(rows.where("n > 1"))
+    place = F.shiftrightunsigned("key_a", 64 - CANDIDATE_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    word = F.shiftright(place, 6).cast("int").alias("word")
+    bitmap = F.broadcast(checkpointed(doubtful.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))))
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)).alias("has_words")
+    marked = docs.select(*keys, has_words, F.struct("*").alias("row")).withColumn("word", word).join(bitmap, "word", "left")
+    in_doubt = F.col("has_words") & (F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0)
+    tested = marked.where(in_doubt).groupBy("key_a", "key_b").agg(F.first("row").alias("row")).join(chosen, ["key_a", "key_b"], "left_semi")
+    return marked.where(~in_doubt).select("row.*").unionByName(tested.select("row.*"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
