@@ -183,3 +183,11 @@ def test_a_key_keeps_one_partition(spark, tmp_path):
     assert back.count() == 300
     assert back.where("key IS NOT NULL").groupBy("key").agg({"partition": "max"}).count() == back.where("key IS NOT NULL").select("key", "partition").distinct().count()
     assert back.where("key IS NULL").select("partition").distinct().count() == 4
+
+
+def test_tasks_write_raw_files_themselves_on_a_local_path(spark, tmp_path):
+    rows = spark.createDataFrame([(n, f'[{{"zone":"Cité-Nord","vehicleCount":{n}}}]') for n in range(40)], "batch_id long, content string")
+    for kept in (rows, rows.where("batch_id >= 10")):
+        lake.write_one_file_per_row(kept, "content", f"file:{tmp_path}/raw", "batch_id")
+        written = {path.name: path.read_text(encoding="utf-8") for path in (tmp_path / "raw").glob("[!.]*")}
+        assert written == {f"{r.batch_id}.json": f"{r.content}\n" for r in kept.collect()}
