@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tokens import encoder, tokenizer_json
-from roadpulse.llm.words import mix
+from roadpulse.llm.words import document_chunks, mix, text_bytes
 from roadpulse.session import work_dir
 from roadpulse.sources.tables import read_table
 
 SHARD_TOKENS = 4_000_000
 END_ID = 2
-ROWS_AT_ONCE = 512
+TEXT_BYTES_AT_ONCE = 4 << 20
+ROWS_AT_ONCE = 2048
 
 STORE_SCHEMA = (
     "part int, piece int, first_key bigint, last_key bigint, n_tokens bigint, id_bytes int, payload binary, "
@@ -121,8 +122,8 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int =
         keys: list[int | None] = []
         ids: list[bytes] = []
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(first, ROWS_AT_ONCE)
+            for first, last in document_chunks(text_bytes(batch["text"])[1], TEXT_BYTES_AT_ONCE):
+                rows = batch.slice(first, last - first)
                 for key, found in zip(rows["doc_id"].to_pylist(), encode_texts(rows["text"].to_pylist()), strict=True):
                     keys.append(key)
                     ids.append(found + end)
@@ -184,8 +185,8 @@ def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 found = list(_documents(row, wanted))
-                for k in range(0, len(found), 4 * ROWS_AT_ONCE):
-                    key, start, ids = zip(*found[k : k + 4 * ROWS_AT_ONCE], strict=True)
+                for k in range(0, len(found), ROWS_AT_ONCE):
+                    key, start, ids = zip(*found[k : k + ROWS_AT_ONCE], strict=True)
                     n = len(key)
                     yield pa.record_batch(
                         {

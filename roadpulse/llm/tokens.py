@@ -49,10 +49,9 @@ class PieceEncoder:
             start, end = end, end + 4 * len(found)
             self.known[piece] = data[start:end]
 
-    def learn(self, pieces: set[str]) -> None:
+    def learn(self, new: set[str]) -> None:
         """Remember the ids of pieces that are not known yet."""
         known = self.known
-        new = {piece for piece in pieces if piece not in known}
         # Punctuation after a letter is a word of its own, so "end," is "end" and ",".
         tails = {piece: found.start() for piece in new if piece[-1:] in _MARKS and (found := _TAIL.search(piece))}
         parts = {piece[:at] for piece, at in tails.items()} | {piece[at:] for piece, at in tails.items()}
@@ -61,6 +60,15 @@ class PieceEncoder:
         for piece, at in tails.items():
             known[piece] = known[piece[:at]] + known[piece[at:]]
 
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, looked up once if it is known."""
+        found = list(map(self.known.get, pieces))
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self.learn({pieces[i] for i in new})
+            for i in new:
+                found[i] = self.known[pieces[i]]
+        return found
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; none for a null or empty one."""
         if len(self.known) > MOST_CACHED:
@@ -68,9 +76,7 @@ class PieceEncoder:
         out, plain = [b""] * len(texts), []
         for i, text in enumerate(texts):
             if text and ("\0" in text or _ODD_SPACE.search(text)):
-                pieces = _WORD_START.split(text)
-                self.learn(set(pieces))
-                out[i] = b"".join([self.known[piece] for piece in pieces])
+                out[i] = b"".join(self.piece_ids(_WORD_START.split(text)))
             elif text:
                 plain.append(i)
         if plain:
@@ -79,9 +85,8 @@ class PieceEncoder:
             marked = pc.replace_substring(pc.replace_substring(marked, " ", "\0 "), "\n", "\0\n\0")
             cut = pc.split_pattern(marked, "\0")
             pieces = cut.flatten().dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
-            self.learn(set(distinct))
-            ids = pa.array([self.known[piece] for piece in distinct], pa.binary()).take(pieces.indices)
+            distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            ids = pa.array(self.piece_ids(distinct), pa.binary()).take(pieces.indices)
             for i, joined in zip(plain, pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), b"").to_pylist(), strict=True):
                 out[i] = joined
         return out

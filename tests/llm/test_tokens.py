@@ -33,6 +33,29 @@ def test_pieces_give_the_ids_of_whole_texts(definition, plain_ids):
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text), repr(text)
 
 
+def test_known_pieces_are_looked_up_once(definition):
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, piece):
+            self.looked_up += 1
+            return super().get(piece)
+
+        def __getitem__(self, piece):
+            self.looked_up += 1
+            return super().__getitem__(piece)
+
+        def __contains__(self, piece):
+            self.looked_up += 1
+            return super().__contains__(piece)
+
+    encoder = PieceEncoder(definition)
+    first = encoder.encode(["one two three"])
+    encoder.known = Counted(encoder.known)
+    assert encoder.encode(["one two three"]) == first
+    assert encoder.known.looked_up == 3
+
+
 def test_store_returns_what_was_written(spark, odd_docs, no_docs, definition, plain_ids, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "SHARD_TOKENS", 50)
     path = str(tmp_path / "store")
