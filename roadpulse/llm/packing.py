@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tokens import encoder, tokenizer_json
-from roadpulse.llm.words import text_bytes, word_hashes
+from roadpulse.llm.words import document_chunks, text_bytes, word_hashes
 from roadpulse.sources.tables import read_table
 
 WINDOW = 2048
@@ -30,11 +30,24 @@ class WordIndex:
 
     def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
         data, offsets = text_bytes(texts)
-        words, rows = word_hashes(data, offsets)
         self.rows = len(offsets) - 1
-        lengths = np.diff(rows)
-        _, term = np.unique(words, return_inverse=True)
-        pair, count = np.unique(term * self.rows + np.repeat(np.arange(self.rows), lengths), return_counts=True)
+        words, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for first, last in document_chunks(offsets):
+            own = offsets[first : last + 1]
+            found, rows = word_hashes(data[own[0] : own[-1]], own - own[0])
+            words.append(found)
+            lengths.append(np.diff(rows))
+        words, lengths = np.concatenate(words), np.concatenate(lengths)
+        # Hashing finds repeated words faster than sorting all of them; most distinct words occur once and are left out here.
+        coded = pa.array(words).dictionary_encode()
+        term, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        repeated = np.flatnonzero(np.bincount(term, minlength=len(distinct)) > 1)
+        place = np.full(len(distinct), -1)
+        place[repeated[np.argsort(distinct[repeated])]] = np.arange(len(repeated))
+        term = place[term]
+        kept = term >= 0
+        pair = term[kept] * self.rows + np.repeat(np.arange(self.rows), lengths)[kept]
+        pair, count = np.unique(pair, return_counts=True)
         term, doc = pair // self.rows, pair % self.rows
         frequency = np.bincount(term)
         # A word of one document finds no neighbour; one of most documents has no positive weight.
@@ -43,9 +56,10 @@ class WordIndex:
         weight = np.log((self.rows - frequency[term] + 0.5) / (frequency[term] + 0.5))
         self.doc = doc
         self.score = weight * count * (k1 + 1) / (count + k1 * (1 - b + b * lengths[doc] / max(lengths.mean(), 1)))
-        self.first = np.searchsorted(term, term, "left")
-        self.last = np.searchsorted(term, term, "right")
-        self.by_doc = np.argsort(doc, kind="stable")
+        listed = np.bincount(term)
+        ends = np.cumsum(listed)
+        self.first, self.last = (ends - listed)[term], ends[term]
+        self.by_doc = np.argsort(doc.astype(np.min_scalar_type(self.rows)), kind="stable")
         self.doc_bounds = np.searchsorted(doc[self.by_doc], np.arange(self.rows + 1))
 
     def scores(self, row: int) -> np.ndarray:

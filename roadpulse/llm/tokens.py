@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from itertools import chain
 from pathlib import Path
 
@@ -19,11 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MOST_CACHED = 1_000_000
+WORDS_AT_ONCE = 64
 
 _ODD_SPACE = re.compile(r"\s(?=\s|\Z)")
 _WORD_START = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-_TAIL = re.compile(r"(?<=[^\W\d_])[.,!?%$#*&]+\Z")
-_MARKS = tuple(".,!?%$#*&")
+_MARKS = ".,!?%$#*&"
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
@@ -32,6 +33,12 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text(encoding="utf-8")
 
 
+def _letters_end(piece: str) -> int:
+    """Where the punctuation at the end starts if a letter stands before it, else 0."""
+    stem = piece.rstrip(_MARKS)
+    return len(stem) if stem and stem[-1].isalnum() and not stem[-1].isdecimal() else 0
+
+
 class PieceEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
@@ -41,30 +48,57 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, pieces: list[str]) -> None:
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        data, end = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for piece, found in zip(pieces, ids, strict=True):
-            start, end = end, end + 4 * len(found)
+        # A byte-level token has one character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.id_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's ids end."""
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([len(found) for found in ids], dtype=np.int64)
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, (4 * ends).tolist(), strict=True):
             self.known[piece] = data[start:end]
+            start = end
 
-    def learn(self, new: set[str]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
+        # Words that start with a space get the same ids in one text, which costs less than a text for each.
+        words = [piece for piece in pieces if piece[0] == " " and not piece[-1].isspace()]
+        ids, _ = self._ids(["".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
+        id_ends = np.cumsum(self.id_bytes[ids])
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy())
+        ends = np.searchsorted(id_ends, word_ends, "right")
+        if np.array_equal(np.append(0, id_ends)[ends], word_ends):
+            self._remember(words, ids, ends)
+            pieces = [piece for piece in pieces if piece[0] != " " or piece[-1].isspace()]
+        self._remember(pieces, *self._ids(pieces))
+
+    def learn(self, new: Iterable[str]) -> None:
         """Remember the ids of pieces that are not known yet."""
-        known = self.known
-        # Punctuation after a letter is a word of its own, so "end," is "end" and ",".
-        tails = {piece: found.start() for piece in new if piece[-1:] in _MARKS and (found := _TAIL.search(piece))}
-        parts = {piece[:at] for piece, at in tails.items()} | {piece[at:] for piece, at in tails.items()}
-        if rest := [piece for piece in (new - tails.keys()) | parts if piece not in known]:
-            self._learn(rest)
-        for piece, at in tails.items():
-            known[piece] = known[piece[:at]] + known[piece[at:]]
+        known, tails, rest = self.known, [], {}
+        for piece in new:
+            # Punctuation after a letter is a word of its own, so "end," is "end" and ",".
+            if piece[-1] in _MARKS and (at := _letters_end(piece)):
+                tails.append((piece, piece[:at], piece[at:]))
+            else:
+                rest[piece] = None
+        for _, *parts in tails:
+            for part in parts:
+                if part not in known:
+                    rest[part] = None
+        if rest:
+            self._learn(list(rest))
+        for piece, word, marks in tails:
+            known[piece] = known[word] + known[marks]
 
     def piece_ids(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece, looked up once if it is known."""
         found = list(map(self.known.get, pieces))
         if new := [i for i, ids in enumerate(found) if ids is None]:
-            self.learn({pieces[i] for i in new})
+            self.learn([pieces[i] for i in new])
             for i in new:
                 found[i] = self.known[pieces[i]]
         return found

@@ -56,6 +56,22 @@ def test_known_pieces_are_looked_up_once(definition):
     assert encoder.known.looked_up == 3
 
 
+def test_new_words_are_encoded_many_at_a_time(definition, plain_ids):
+    """Words after a space share a text, also where one of them has unusual characters."""
+    encoder, sizes = PieceEncoder(definition), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    text = "start " + " ".join(f"w{chr(97 + i % 26)}{i}é日'll<|endoftext|>x" for i in range(2000))
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
+    assert sum(sizes) < 100
+
+
 def test_store_returns_what_was_written(spark, odd_docs, no_docs, definition, plain_ids, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "SHARD_TOKENS", 50)
     path = str(tmp_path / "store")
