@@ -16,11 +16,12 @@ documents that are still in different components. Components come out the same a
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
@@ -199,7 +200,7 @@ def hub_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.least("size", "hub.size").cast("long") >= percent * F.greatest("size", "hub.size").cast("long"))
     )
     chosen = pointed.groupBy("set_key").agg(F.mode("hub.set_key", deterministic=True).alias("hub"))
-    return chosen.select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b")).distinct()
+    return chosen.select(F.least("hub", "set_key").alias("a"), F.greatest("hub", "set_key").alias("b"))
 
 
 def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -252,28 +253,35 @@ def _few_partners(key: np.ndarray, a: np.ndarray, b: np.ndarray, order: int) ->
 
 
 def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int | None = None) -> DataFrame:
-    """Distinct pairs (a, b) that share a prefix n-gram, lie in different components and pass all filters.
+    """Pairs (a, b), some of them repeated, that share a prefix n-gram, lie in different components and pass all filters.
 
-    With an ``order`` each document only takes the few partners that come first in it.
+    Two documents with many common n-grams meet at each of them. Every row carries
+    its document's first two n-grams, so most pairs are only made where they first meet.
+    With an ``order`` each document only takes the few partners that come first in it, wherever they meet.
     The documents of one n-gram are compared inside a task. A group of more than
     ``GROUP_ROWS`` is dealt into parts, and each two parts meet in a task of
     their own, so no task holds a large group.
     """
     groups = shared.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     parts = F.floor((F.col("n") - 1) / GROUP_ROWS).cast("int") + 1
+    placed, leading = shared.join(groups.where("low < high").select("token", parts.alias("parts")), "token"), []
+    if order is None:
+        by_place, leading = Window.partitionBy("set_key").orderBy("place"), ["first", "second"]
+        second = F.coalesce(F.nth_value("token", 2).over(by_place), "token")
+        placed = placed.select("*", F.first("token").over(by_place).alias("first"), second.alias("second"))
     open_ = (
-        shared.join(groups.where("low < high").select("token", parts.alias("parts")), "token")
+        placed
         .join(nodes.select("set_key", "profile"), "set_key")
         .withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
             "token", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-            "part", "set_key", "component", "size", "place", "profile",
+            "part", "set_key", "component", "size", "place", *leading, "profile",
         )
     )
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        token, low, high, part, key, component, size, place = (table[i].to_numpy() for i in range(8))
+        token, low, high, part, key, component, size, place, *firsts = (table[i].to_numpy() for i in range(8 + len(leading)))
         profile = _profiles(table["profile"])
         changes = np.flatnonzero((np.diff(token) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
         found = []
@@ -283,6 +291,12 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
             most = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
             near = (component[a] != component[b]) & (most >= least) & ((low[a] == high[a]) | (part[a] != part[b]))
             a, b = a[near], b[near]
+            if leading:
+                # N-grams have one order in all documents, so a common one other than this was before it.
+                met = np.zeros(len(a), bool)
+                for one, other in itertools.product(firsts, firsts):
+                    met |= (one[a] == other[b]) & (one[a] != token[a])
+                a, b = a[~met], b[~met]
             near = _within_reach(size[a], size[b], profile[a], profile[b], percent)
             a, b = a[near], b[near]
             if order is not None:
@@ -309,7 +323,7 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
             yield compare(rest)
 
     keys = ["token", "low", "high"]
-    return open_.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long").distinct()
+    return open_.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "a long, b long")
 
 
 def set_components(
@@ -329,7 +343,7 @@ def set_components(
     few = [functools.partial(pairs_across, order=order) for order in PARTNER_ORDERS]
     for make_pairs in [pairs_across] if every_link else [hub_pairs, *few, pairs_across]:
         labelled, described_nodes = in_components(shared, found), in_components(nodes, found)
-        pairs = make_pairs(labelled, described_nodes, percent)
+        pairs = make_pairs(labelled, described_nodes, percent).distinct()
         possible = possible_pairs(pairs, described_nodes, percent)
         possible = checkpointed(possible if tested is None else possible.join(tested, ["a", "b"], "left_anti"))
         if not possible.isEmpty():

@@ -71,3 +71,19 @@ def test_one_row_stays_of_copies_with_null_or_repeated_ids(spark):
     kept = [(r["doc_id"], (r["text"] or " ").split(" ")[0]) for r in ngram_join.keep_one_of_each(docs).collect()]
     first = [prose(i, 60).split(" ")[0] for i in (1, 2, 3)]
     assert sorted(kept, key=str) == sorted([(None, first[0]), (4, first[1]), (8, first[2]), (None, ""), (None, ""), (4, ""), (4, "")], key=str)
+
+
+def test_documents_with_many_common_ngrams_are_paired_once(spark):
+    text = prose(8, 300)
+    docs = spark.createDataFrame([(i, f"{text} ending{i}") for i in range(12)], "doc_id long, text string")
+    nodes = ngram_join.in_components(ngram_join.document_sets(docs, 3), None)
+    postings = ngram_join.prefix_postings(docs, 3, 90, ngram_join.shingle_frequencies(docs, 3))
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    # Without it the n-grams stay in several tasks, as those of a large table do.
+    spark.conf.set(adaptive, "false")
+    try:
+        pairs = ngram_join.pairs_across(ngram_join.in_components(postings, None), nodes, 90).collect()
+    finally:
+        spark.conf.set(adaptive, before)
+    assert len(pairs) == len(set(pairs)) == 12 * 11 // 2
