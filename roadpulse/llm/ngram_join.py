@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.storage import checkpointed, written
+from roadpulse.llm.storage import checkpointed
 from roadpulse.llm.words import document_chunks, mix, shingle_hashes, text_bytes, word_hashes
 from roadpulse.sources.tables import read_table
 
@@ -36,6 +36,7 @@ GROUP_ROWS = 1024
 PARTNER_ORDERS = [0x5DEECE66D1234567]
 PARTNERS = 1
 PAIRS_AT_ONCE = 1 << 18
+PROFILES_AT_ONCE = 1 << 14
 CANDIDATE_BITS = 24
 ID_SPREAD = 7_529_536_543
 
@@ -98,19 +99,24 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def prefix_postings(docs: DataFrame, width: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """One row per n-gram of each document's prefix: token, set_key, set size and place in the prefix."""
+    """One row per n-gram of each set's prefix: token, set_key, set size and place in the prefix.
+
+    Each task posts equal sets once, so a text with very many copies makes few rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table, posted = shared.value, set()
         for batch in batches:
             tokens, keys, sizes = [], [], []
             for s in _shingle_sets(batch["text"], width):
-                if len(s):
+                key = _set_key(s) if len(s) else None
+                if key is not None and key not in posted:
+                    posted.add(key)
                     kept = len(s) + (-percent * len(s)) // 100 + 1
                     order = np.argsort(table[(s >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)], kind="stable")
                     tokens.append(s[order[:kept]].view(np.int64))
-                    keys.append(_set_key(s))
+                    keys.append(key)
                     sizes.append(len(s))
             lengths = np.array([len(t) for t in tokens], np.int64)
             yield pa.record_batch(
@@ -135,11 +141,15 @@ def _profiles(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(-1, 1 << RANGE_BITS)
 
 
-def _within_reach(size_a, size_b, profile_a, profile_b, percent: int) -> np.ndarray:
-    """Pairs not ruled out by length, nor by the n-grams that differing profiles show not to be shared."""
-    least = _least_overlap(size_a, size_b, percent)
-    apart = np.abs(profile_a.astype(np.int16) - profile_b).sum(1)
-    return (np.minimum(size_a, size_b) >= least) & (apart <= size_a + size_b - 2 * least)
+def _within_reach(size: np.ndarray, profile: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of rows not ruled out by length, nor by the n-grams that differing profiles show not to be shared."""
+    least = _least_overlap(size[a], size[b], percent)
+    near = np.minimum(size[a], size[b]) >= least
+    for first in range(0, len(a), PROFILES_AT_ONCE):
+        some = slice(first, first + PROFILES_AT_ONCE)
+        apart = np.abs(profile[a[some]].astype(np.int16) - profile[b[some]]).sum(1)
+        near[some] &= apart <= size[a[some]] + size[b[some]] - 2 * least[some]
+    return near
 
 
 def _candidate_bitmap(nodes: DataFrame) -> np.ndarray:
@@ -204,20 +214,28 @@ def hub_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) across components that sizes and profiles do not rule out, with the least intersection they need."""
+    """Pairs (a, b) across components that sizes and profiles do not rule out.
+
+    Each has the least intersection it needs and the number of copies of both sets.
+    """
 
     def side(name: str) -> DataFrame:
-        return nodes.select(*(F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", "profile", "component")), F.col("set_key").alias(name))
+        return nodes.select(*(F.col(c).alias(f"{c}_{name}") for c in ("n_shingles", "profile", "component", "copies")), F.col("set_key").alias(name))
 
     def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch[f"n_shingles_{x}"].to_numpy() for x in "ab"]
-            near = _within_reach(*sizes, *(_profiles(batch[f"profile_{x}"]) for x in "ab"), percent)
+            profiles = np.concatenate([_profiles(batch[f"profile_{x}"]) for x in "ab"])
+            rows = np.arange(len(batch))
+            near = _within_reach(np.concatenate(sizes), profiles, rows, rows + len(batch), percent)
             least = pa.array(_least_overlap(*sizes, percent))
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], "least": least}).filter(pa.array(near))
+            kept = {c: batch[c] for c in ("a", "b", "copies_a", "copies_b")}
+            yield pa.record_batch({**kept, "least": least}).filter(pa.array(near))
 
     described = pairs.join(side("a"), "a").join(side("b"), "b").where("component_a <> component_b")
-    return described.drop("component_a", "component_b").mapInArrow(reachable, "a long, b long, least long")
+    return described.drop("component_a", "component_b").mapInArrow(
+        reachable, "a long, b long, copies_a long, copies_b long, least long"
+    )
 
 
 def verified_links(docs: DataFrame, possible: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -226,7 +244,7 @@ def verified_links(docs: DataFrame, possible: DataFrame, nodes: DataFrame, width
     sets = candidate_sets(docs, nodes.join(wanted, "set_key", "left_semi"), width).dropDuplicates(["set_key"])
     first = possible.join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = first.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a")), "a")
-    return both.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("least")).select("a", "b")
+    return both.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("least")).select("a", "b", "copies_a", "copies_b")
 
 
 def _group_pairs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -256,7 +274,7 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
     """Pairs (a, b), some of them repeated, that share a prefix n-gram, lie in different components and pass all filters.
 
     Two documents with many common n-grams meet at each of them. Every row carries
-    its document's first two n-grams, so most pairs are only made where they first meet.
+    the two n-grams before it in its document, so a pair is left out where it has just met.
     With an ``order`` each document only takes the few partners that come first in it, wherever they meet.
     The documents of one n-gram are compared inside a task. A group of more than
     ``GROUP_ROWS`` is dealt into parts, and each two parts meet in a task of
@@ -266,9 +284,9 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
     parts = F.floor((F.col("n") - 1) / GROUP_ROWS).cast("int") + 1
     placed, leading = shared.join(groups.where("low < high").select("token", parts.alias("parts")), "token"), []
     if order is None:
-        by_place, leading = Window.partitionBy("set_key").orderBy("place"), ["first", "second"]
-        second = F.coalesce(F.nth_value("token", 2).over(by_place), "token")
-        placed = placed.select("*", F.first("token").over(by_place).alias("first"), second.alias("second"))
+        by_place, leading = Window.partitionBy("set_key").orderBy("place"), ["previous", "earlier"]
+        before = [F.coalesce(F.lag("token", i).over(by_place), "token").alias(name) for i, name in enumerate(leading, 1)]
+        placed = placed.select("*", *before)
     open_ = (
         placed
         .join(nodes.select("set_key", "profile"), "set_key")
@@ -281,7 +299,7 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
     )
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        token, low, high, part, key, component, size, place, *firsts = (table[i].to_numpy() for i in range(8 + len(leading)))
+        token, low, high, part, key, component, size, place, *before = (table[i].to_numpy() for i in range(8 + len(leading)))
         profile = _profiles(table["profile"])
         changes = np.flatnonzero((np.diff(token) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
         found = []
@@ -294,10 +312,10 @@ def pairs_across(shared: DataFrame, nodes: DataFrame, percent: int, order: int |
             if leading:
                 # N-grams have one order in all documents, so a common one other than this was before it.
                 met = np.zeros(len(a), bool)
-                for one, other in itertools.product(firsts, firsts):
+                for one, other in itertools.product(before, before):
                     met |= (one[a] == other[b]) & (one[a] != token[a])
                 a, b = a[~met], b[~met]
-            near = _within_reach(size[a], size[b], profile[a], profile[b], percent)
+            near = _within_reach(size, profile, a, b, percent)
             a, b = a[near], b[near]
             if order is not None:
                 a, b = _few_partners(key, a, b, order)
@@ -333,11 +351,10 @@ def set_components(
 
     The links are enough for the components; with ``every_link`` they are all there are.
     """
-    postings = written(prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), "prefix_ngrams")
-    common = postings.groupBy("token").agg(
-        F.min("set_key").alias("low"), F.max("set_key").alias("high"),
-    ).where("low < high")
-    shared = checkpointed(postings.join(common.select("token"), "token", "left_semi").distinct())
+    # Most n-grams occur in one set only. They are shuffled once and dropped where they arrive.
+    postings, of_token = prefix_postings(docs, width, percent, shingle_frequencies(docs, width)), Window.partitionBy("token")
+    ends = postings.select("*", F.min("set_key").over(of_token).alias("low"), F.max("set_key").over(of_token).alias("high"))
+    shared = checkpointed(ends.where("low < high").drop("low", "high").distinct())
 
     links = tested = found = None
     few = [functools.partial(pairs_across, order=order) for order in PARTNER_ORDERS]
@@ -350,7 +367,7 @@ def set_components(
             more = checkpointed(verified_links(docs, possible, nodes, width))
             tested = possible.select("a", "b") if tested is None else tested.unionByName(possible.select("a", "b"))
             links = more if links is None else links.unionByName(more)
-            found = connected_components(links)
+            found = connected_components(links.select("a", "b"))
     return in_components(nodes, found), links
 
 
@@ -359,10 +376,9 @@ def links_of_sets(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
     own = nodes.select("set_key", (F.col("copies") - 1).alias("n_links"))
     if links is None:
         return own
-    ends = links.select(F.col("a").alias("set_key"), F.col("b").alias("other"))
-    ends = ends.unionByName(links.select(F.col("b").alias("set_key"), F.col("a").alias("other")))
-    linked = ends.join(nodes.select(F.col("set_key").alias("other"), F.col("copies").alias("n_links")), "other")
-    return own.unionByName(linked.select("set_key", "n_links")).groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
+    for one, other in ("ab", "ba"):
+        own = own.unionByName(links.groupBy(F.col(one).alias("set_key")).agg(F.sum(f"copies_{other}").alias("n_links")))
+    return own.groupBy("set_key").agg(F.sum("n_links").alias("n_links"))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -402,7 +418,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first_row = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key_a", "key_b")).alias("row")
     nodes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         first_row, F.min("doc_id").alias("doc_id"),
-        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
+        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"), F.count("*").alias("copies"),
     )
     roots, _ = set_components(docs, nodes, width, percent)
     chosen = checkpointed(roots.groupBy("component").agg(F.min("row").alias("row")).select("row.key_a", "row.key_b"))

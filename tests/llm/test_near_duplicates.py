@@ -87,3 +87,25 @@ def test_documents_with_many_common_ngrams_are_paired_once(spark):
     finally:
         spark.conf.set(adaptive, before)
     assert len(pairs) == len(set(pairs)) == 12 * 11 // 2
+
+
+def test_pairs_whose_rarest_ngrams_differ_are_made_once(spark):
+    text = prose(8, 300)
+    # Two documents each begin alike, so their rarest common n-grams are not those of the other ten.
+    docs = spark.createDataFrame([(i, f"start{i // 2} {prose(20 + i // 2, 6)} {text} end{i}") for i in range(12)], "doc_id long, text string")
+    nodes = ngram_join.in_components(ngram_join.document_sets(docs, 3), None)
+    postings = ngram_join.prefix_postings(docs, 3, 90, ngram_join.shingle_frequencies(docs, 3))
+    adaptive = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        pairs = ngram_join.pairs_across(ngram_join.in_components(postings, None), nodes, 90).collect()
+    finally:
+        spark.conf.set(adaptive, before)
+    assert len(pairs) == len(set(pairs)) == 12 * 11 // 2
+
+
+def test_equal_texts_are_posted_once_by_a_task(spark):
+    docs = spark.createDataFrame([(i, prose(i % 2, 80)) for i in range(40)], "doc_id long, text string").coalesce(1)
+    postings = ngram_join.prefix_postings(docs, 3, 90, ngram_join.shingle_frequencies(docs, 3))
+    assert postings.count() == postings.distinct().count()
