@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from roadpulse.llm import ngram_join
+from roadpulse.llm import components, ngram_join
 from tests.llm.conftest import prose
 
 
@@ -109,3 +109,19 @@ def test_equal_texts_are_posted_once_by_a_task(spark):
     docs = spark.createDataFrame([(i, prose(i % 2, 80)) for i in range(40)], "doc_id long, text string").coalesce(1)
     postings = ngram_join.prefix_postings(docs, 3, 90, ngram_join.shingle_frequencies(docs, 3))
     assert postings.count() == postings.distinct().count()
+
+
+def test_dense_groups_go_through_the_rounds_as_few_edges(spark, monkeypatch):
+    by_rounds, edges_seen = components._components_by_rounds, []
+
+    def counted(links):
+        edges_seen.append(links.count())
+        return by_rounds(links)
+
+    monkeypatch.setattr(components, "_components_by_rounds", counted)
+    everyone = [(a, b) for a in range(10, 40) for b in range(10, a)]
+    # 9 is nearest to 1 and 8 to 2, so only their own edge joins the two halves of this chain.
+    chain = [(1, 9), (9, 8), (8, 2), (7, 7)]
+    found = components.connected_components(spark.createDataFrame(everyone + chain, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == [(i, 1) for i in (1, 2, 8, 9)] + [(i, 10) for i in range(10, 40)]
+    assert max(edges_seen) <= 29 + 2
